@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 SENTENCE_PATTERN = r"[^.!?\n]+"
 WORD_PATTERN = r"[a-z']+"
+# A sentence must hold a character other than ASCII white space.
+NON_BLANK = r"[^ \t\n\x0B\f\r]"
 # Words that flip the sign of the weight of the word right after them.
 NEGATORS = ("not", "no", "never")
 LABEL_MIN, LABEL_MAX = -2, 2
@@ -34,7 +36,7 @@ def clamp(value: Column, low: int = LABEL_MIN, high: int = LABEL_MAX) -> Column:
 def sentences(text: Column) -> Column:
     """Array of the text's sentences, unchanged, in text order."""
     runs = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(SENTENCE_PATTERN), 0)
-    return F.filter(runs, lambda s: s.rlike(r"\S"))
+    return F.filter(runs, lambda s: s.rlike(NON_BLANK))
 
 
 def lexicon_literal(pairs: list[tuple[str, int]]) -> Column:

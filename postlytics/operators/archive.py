@@ -36,19 +36,19 @@ def normalize_posts(rows: DataFrame) -> DataFrame:
     return first.select("id", "user_id", F.to_json(replaced).alias("post_doc"))
 
 
-def new_users(rows: DataFrame, stored_user_ids: DataFrame) -> DataFrame:
-    """Users not yet stored (by id string), from their first timeline post."""
+def new_users(rows: DataFrame, stored_user_ids: DataFrame, order=FETCH_ORDER) -> DataFrame:
+    """Users not yet stored (by id string), from their first post in ``order``."""
     fresh = rows.join(stored_user_ids.select(F.col("id_str").alias("user_id")), "user_id", "left_anti")
-    first = first_arrival(fresh, "user_id", ["user_id", "screen_name", "followers_count"], FETCH_ORDER)
+    first = first_arrival(fresh, "user_id", ["user_id", "screen_name", "followers_count"], order)
     return first.select(F.col("user_id").try_cast("bigint").alias("user_id"), "screen_name",
                         "followers_count")
 
 
-def new_posts(rows: DataFrame, stored_post_ids: DataFrame) -> DataFrame:
-    """Posts not yet stored (by id string), from their first occurrence."""
+def new_posts(rows: DataFrame, stored_post_ids: DataFrame, order=FETCH_ORDER) -> DataFrame:
+    """Posts not yet stored (by id string), from their first occurrence in ``order``."""
     fresh = rows.join(stored_post_ids.select(F.col("id_str").alias("id")), "id", "left_anti")
     first = first_arrival(fresh, "id", ["id", "user_id", "own_retweet_count", "own_favorite_count",
-                                        "fetched_at"], FETCH_ORDER)
+                                        "fetched_at"], order)
     return first.select(F.col("id").try_cast("bigint").alias("post_id"),
                         F.col("user_id").try_cast("bigint").alias("user_id"),
                         "own_retweet_count", "own_favorite_count", "fetched_at")
@@ -79,7 +79,7 @@ def archive_keys(spark, archive_dir: str, table: str, key: str, base: DataFrame
 
 def load_into_archive(rows: DataFrame, fetch_log: DataFrame | None, archive_dir: str, load_id: str,
                       stored_users: DataFrame | None = None,
-                      stored_posts: DataFrame | None = None) -> None:
+                      stored_posts: DataFrame | None = None, order=FETCH_ORDER) -> None:
     """Append one load to the archive: users first, then posts, then failures.
 
     ``stored_users``/``stored_posts`` are archive tables kept elsewhere (only
@@ -88,10 +88,10 @@ def load_into_archive(rows: DataFrame, fetch_log: DataFrame | None, archive_dir:
     """
     spark = rows.sparkSession
     users_seen = archive_keys(spark, archive_dir, "users", "user_id", stored_users, load_id)
-    users = new_users(rows, users_seen)
+    users = new_users(rows, users_seen, order)
     write_once(users, f"{archive_dir}/users/load_id={load_id}")
     posts_seen = archive_keys(spark, archive_dir, "posts", "post_id", stored_posts, load_id)
-    posts = new_posts(rows, posts_seen)
+    posts = new_posts(rows, posts_seen, order)
     write_once(posts, f"{archive_dir}/posts/load_id={load_id}")
     if fetch_log is not None:
         failed = failed_fetches(fetch_log)
