@@ -22,9 +22,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     that admits only this table's files; new files dropped next to it (for
     example ``messages-2.parquet``) join the stream.
     """
-    schema = spark.read.parquet(table_path(data_dir, name)).schema
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    pattern = f"{name}*.parquet"
+    schema = spark.read.option("pathGlobFilter", pattern).parquet(data_dir).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(data_dir)
