@@ -18,6 +18,8 @@ SENTENCE_PATTERN = r"[^.!?\n]+"
 WORD_PATTERN = r"[a-z']+"
 # A sentence must hold a character other than ASCII white space.
 NON_BLANK = r"[^ \t\n\x0B\f\r]"
+# Words and sentence boundaries, for the single-pass post score.
+SCORE_TOKEN_PATTERN = r"[a-z']+|[.!?\n]"
 # Words that flip the sign of the weight of the word right after them.
 NEGATORS = ("not", "no", "never")
 LABEL_MIN, LABEL_MAX = -2, 2
@@ -66,8 +68,28 @@ def sentence_labels(text: Column, lexicon: Column) -> Column:
 
 
 def post_score(text: Column, lexicon: Column) -> Column:
-    """Sum of sentence labels clamped once to [-2, 2]; 0 without sentences."""
-    total = F.aggregate(sentence_labels(text, lexicon), F.lit(0), lambda acc, x: acc + x)
+    """Sum of sentence labels clamped once to [-2, 2]; 0 without sentences.
+
+    One pass over a single token array of words and sentence boundaries of
+    the lower-cased text.  Words never contain a boundary character, so this
+    equals splitting into sentences first.  The state carries the open
+    sentence's total, the post total so far and whether the previous word of
+    the sentence negates the next one.
+    """
+    token_list = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(SCORE_TOKEN_PATTERN), 0)
+    negators = F.array(*[F.lit(w) for w in NEGATORS])
+    start = F.struct(F.lit(0).alias("s"), F.lit(0).alias("p"), F.lit(False).alias("neg"))
+
+    def step(acc: Column, tok: Column) -> Column:
+        boundary = tok.isin(".", "!", "?", "\n")
+        weight = F.coalesce(F.try_element_at(lexicon, tok), F.lit(0))
+        signed = F.when(acc["neg"], -weight).otherwise(weight)
+        return F.struct(
+            F.when(boundary, F.lit(0)).otherwise(acc["s"] + signed).alias("s"),
+            F.when(boundary, acc["p"] + clamp(acc["s"])).otherwise(acc["p"]).alias("p"),
+            F.when(boundary, F.lit(False)).otherwise(F.array_contains(negators, tok)).alias("neg"))
+
+    total = F.aggregate(token_list, start, step, lambda acc: acc["p"] + clamp(acc["s"]))
     return clamp(total)
 
 
