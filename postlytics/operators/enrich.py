@@ -62,9 +62,13 @@ def enrichment_columns(lexicon: Lexicon | None, p: Column | None = None) -> dict
     return cols
 
 
-def enriched_messages(messages: DataFrame, lexicon: Lexicon | None) -> DataFrame:
-    """Accepted messages with every enriched column (no shuffle)."""
-    return accepted_messages(messages, enrichment_columns(lexicon))
+def enriched_messages(messages: DataFrame, lexicon: Lexicon | None,
+                      columns: Sequence[str] | None = None) -> DataFrame:
+    """Accepted messages with the enriched columns (no shuffle).
+
+    With ``columns``, only those are built and only their JSON fields decoded.
+    """
+    return accepted_messages(messages, enrichment_columns(lexicon), columns)
 
 
 def enrich_posts(messages: DataFrame, lexicon: Lexicon | None,
@@ -78,6 +82,6 @@ def enrich_posts(messages: DataFrame, lexicon: Lexicon | None,
     if lexicon is not None and not lexicon.is_literal and "sentiment" in cols:
         base = [c for c in cols if c != "sentiment"]
         need_text = base + (["text"] if "text" not in base else [])
-        posts = first_arrival(enriched_messages(messages, None), "id", need_text)
+        posts = first_arrival(enriched_messages(messages, None, need_text), "id", need_text)
         return with_sentiment(posts, lexicon).select(*cols)
-    return first_arrival(enriched_messages(messages, lexicon), "id", cols)
+    return first_arrival(enriched_messages(messages, lexicon, cols), "id", cols)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlytics.functions.numbers import lenient_bigint
-from postlytics.schemas import CREATED_AT_FORMAT, POST_PAYLOAD_DDL
+from postlytics.schemas import CREATED_AT_FORMAT, paths_for, payload_schema
 
 MESSAGE_KEY = ["topic", "part_no", "msg_offset"]
 # Arrival order of messages; every "first" of the stream is by this order.
@@ -24,9 +24,13 @@ SEQ_COLUMNS = ["msg_ts", "part_no", "msg_offset"]
 REJECT_REASONS = ("empty", "bad_json", "notice", "missing_id", "missing_text", "missing_user")
 
 
-def decode(messages: DataFrame, payload_col: str = "payload") -> DataFrame:
-    """Add ``p``, the payload parsed with the declared post schema."""
-    return messages.withColumn("p", F.from_json(F.col(payload_col), POST_PAYLOAD_DDL))
+def decode(messages: DataFrame, payload_col: str = "payload", paths=None) -> DataFrame:
+    """Add ``p``, the payload parsed with the declared post schema.
+
+    ``paths`` limits the schema to the fields a job reads (plus the fields
+    that decide acceptance); None parses every declared field.
+    """
+    return messages.withColumn("p", F.from_json(F.col(payload_col), payload_schema(paths)))
 
 
 def _non_empty(c: Column) -> Column:
@@ -91,14 +95,22 @@ PARSED_COLUMNS = [
 ]
 
 
-def accepted_messages(messages: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
+def accepted_messages(messages: DataFrame, extra: dict[str, Column] | None = None,
+                      columns: Sequence[str] | None = None, extra_paths: Sequence[str] = ()) -> DataFrame:
     """One row per accepted message (copies and resends included).
 
-    Carries the message coordinates, every flattened post field and any extra
+    Carries the message coordinates, the flattened post fields and any extra
     per-message columns (for example scores), all computed without a shuffle.
+    With ``columns``, only those are built and only their JSON fields are
+    decoded (``extra_paths`` names fields read by extra columns).
     """
     cols = {**post_columns(), **(extra or {})}
-    decoded = decode(messages).filter(accepted())
+    paths = None
+    if columns is not None:
+        cols = {k: v for k, v in cols.items() if k in columns}
+        known = paths_for([c for c in columns if c not in SEQ_COLUMNS and c != "topic"])
+        paths = None if known is None else known | set(extra_paths)
+    decoded = decode(messages, paths=paths).filter(accepted())
     return decoded.select(*[F.col(c) for c in ("topic", *SEQ_COLUMNS)],
                           *[expr.alias(name) for name, expr in cols.items()])
 
@@ -121,7 +133,8 @@ def first_arrival(rows: DataFrame, key: str | Sequence[str], columns: Sequence[s
 def parse_posts(messages: DataFrame, columns: Sequence[str] = PARSED_COLUMNS,
                 extra: dict[str, Column] | None = None) -> DataFrame:
     """One typed row per distinct post id, from its first accepted message."""
-    return first_arrival(accepted_messages(messages, extra), "id", columns)
+    rows = accepted_messages(messages, extra, columns if not extra else None)
+    return first_arrival(rows, "id", columns)
 
 
 def quarantine(messages: DataFrame) -> DataFrame:
@@ -130,7 +143,7 @@ def quarantine(messages: DataFrame) -> DataFrame:
     A message whose post id is accepted is never a reject, so a resent copy of
     a good post is not listed.
     """
-    flagged = decode(messages).withColumn("reason", reject_reason())
+    flagged = decode(messages, paths=["limit", "delete"]).withColumn("reason", reject_reason())
     rejects = flagged.filter(F.col("reason").isNotNull()).select(
         "topic", "part_no", "msg_offset", "msg_ts", "reason", "payload")
     # Rejects are a small share of the stream: filter first, then remove copies.

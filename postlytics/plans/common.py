@@ -22,7 +22,7 @@ def lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
 
 def posts(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
     """Posts of the message table (first accepted message per id), given columns."""
-    return first_arrival(enriched_messages(messages(spark, data_dir), None), "id", columns)
+    return first_arrival(enriched_messages(messages(spark, data_dir), None, columns), "id", columns)
 
 
 def enriched(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
