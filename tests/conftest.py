@@ -6,15 +6,11 @@ The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
 from __future__ import annotations
 
 import os
-import sys
 import tempfile
-from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from postlytics.session import build_session  # noqa: E402
+from postlytics.session import build_session
 
 
 @pytest.fixture(scope="session")
