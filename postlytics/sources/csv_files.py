@@ -24,10 +24,16 @@ def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "appen
      .option("quoteAll", "true").csv(path))
 
 
+# By default the reader turns an empty quoted field into null; only a field
+# holding this character (never written by the writer) reads as null.
+READ_NULL_VALUE = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: str, header: bool = False) -> DataFrame:
-    """Read CSV files whose quoted fields may span lines."""
+    """Read CSV files whose quoted fields may span lines; "" stays an empty string."""
     return (spark.read.options(**CSV_OPTIONS).option("header", str(header).lower())
-            .option("multiLine", "true").schema(schema).csv(path))
+            .option("multiLine", "true").option("nullValue", READ_NULL_VALUE).option("emptyValue", "")
+            .schema(schema).csv(path))
 
 
 def write_post_csv(df: DataFrame, path: str, header: bool, mode: str) -> None:
