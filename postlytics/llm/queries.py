@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlytics.llm.copies import find_copies
-from postlytics.llm.language import UNKNOWN, detect_language, learn_languages
+from postlytics.llm.language import detect_language, learn_languages
 from postlytics.llm.lines import drop_repeated_lines
 from postlytics.llm.packing import CAPACITY, pack
 from postlytics.llm.quality import accepted, base_failed, certify_cutoffs, text_counts
 from postlytics.llm.sharding import assign_shards
+from postlytics.llm.similar import link_similar
 from postlytics.llm.tokens import decode_ids, encode_text
 from postlytics.llm.toxicity import learn_toxicity, score_toxicity
 from postlytics.llm.warc import payload_digest, read_archive, write_archive
@@ -81,10 +82,15 @@ def cut_pieces(documents: DataFrame, capacity: int = CAPACITY, text: str = "text
                       F.col("_ids").substr((start * 4 + 1).cast("int"), (length * 4).cast("int")).alias("ids"))
 
 
+def place_documents(documents: DataFrame) -> DataFrame:
+    """The sequence and offset of every piece of ``documents``, with a checksum of its token ids."""
+    pieces = cut_pieces(documents).withColumn("ids_crc32", F.crc32("ids")).drop("ids").checkpoint()
+    return pack(pieces).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", F.col("offset").cast("long").alias("offset"))
+
+
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens."""
-    pieces = cut_pieces(_documents(spark, data_dir)).withColumn("ids_crc32", F.crc32("ids")).drop("ids").checkpoint()
-    return pack(pieces).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", F.col("offset").cast("long").alias("offset"))
+    return place_documents(_documents(spark, data_dir))
 
 
 def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,3 +122,8 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     ids = _documents(spark, data_dir).select("doc_id", encode_text("text").alias("ids"))
     return ids.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
                       F.sha2(decode_ids("ids"), 256).alias("decoded_sha256"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents that share at least 80 % of their 5-word shingles."""
+    return link_similar(_documents(spark, data_dir))
