@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Characters handled at once; bounds the memory of a task, except for a longer single text.
-CHUNK_CHARS = 2_000_000
+CHUNK_CHARS = 500_000
 
 _MUL = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 0x2545F4914F6CDD1D | 3

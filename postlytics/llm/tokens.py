@@ -42,23 +42,41 @@ def _byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+def _vocabulary(path: str) -> tuple[dict[bytes, int], dict[bytes, int]]:
+    """Ids by piece of bytes: those that merges make, and the special ones."""
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    alphabet = _byte_alphabet()
+    special = {t["content"].encode(): t["id"] for t in spec["added_tokens"]}
+    return {bytes(alphabet[c] for c in piece): i for piece, i in spec["model"]["vocab"].items() if piece.encode() not in special}, special
+
+
+class PieceTable:
+    """The bytes that each id stands for."""
+
+    def __init__(self, path: str):
+        ordinary, special = _vocabulary(path)
+        pieces = {i: piece for piece, i in (ordinary | special).items()}
+        self._data = np.frombuffer(b"".join(pieces.get(i, b"") for i in range(max(pieces) + 1)), np.uint8)
+        self._len = np.array([len(pieces.get(i, b"")) for i in range(max(pieces) + 1)], np.int32)
+        self._at = np.cumsum(self._len) - self._len
+
+    def decode(self, ids: np.ndarray, counts: np.ndarray) -> pa.Array:
+        """The texts whose ids stand end to end in ``ids``."""
+        size = self._len[ids]
+        data = self._data[ranges(self._at[ids], size)]
+        total = np.concatenate([[0], np.cumsum(size)])
+        offsets = total[np.concatenate([[0], np.cumsum(counts)])].astype(np.int64)
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
 class WordTable:
-    """Encodes and decodes texts with one tokenizer; keeps the ids of the words seen so far."""
+    """Encodes texts with one tokenizer; keeps the ids of the words seen so far."""
 
     def __init__(self, path: str):
-        with open(path, encoding="utf-8") as file:
-            spec = json.load(file)
-        alphabet = _byte_alphabet()
-        self.special = {t["content"].encode(): t["id"] for t in spec["added_tokens"]}
-        vocabulary = {bytes(alphabet[c] for c in piece): i for piece, i in spec["model"]["vocab"].items()
-                      if piece.encode() not in self.special}
+        ordinary, self.special = _vocabulary(path)
         self._pre = Tokenizer.from_file(path).pre_tokenizer
-        self._bpe = tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=vocabulary,
-                                      special_tokens={}, explicit_n_vocab=None)._core_bpe
-        pieces = {i: piece for piece, i in (vocabulary | self.special).items()}
-        self._pieces = np.frombuffer(b"".join(pieces.get(i, b"") for i in range(max(pieces) + 1)), np.uint8)
-        self._piece_len = np.array([len(pieces.get(i, b"")) for i in range(max(pieces) + 1)])
-        self._piece_at = np.cumsum(self._piece_len) - self._piece_len
+        self._bpe = tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ordinary, special_tokens={})._core_bpe
         self._kind = np.zeros(0x110000, np.uint8)
         self._learn_kinds(np.arange(128))
         self._forget()
@@ -173,14 +191,6 @@ class WordTable:
             total = np.concatenate([[0], np.cumsum(sizes)])
             yield ids, np.diff(total[np.searchsorted(starts, own)])
 
-    def decode(self, ids: np.ndarray, counts: np.ndarray) -> pa.Array:
-        """The texts whose ids stand end to end in ``ids``."""
-        size = self._piece_len[ids]
-        data = self._pieces[ranges(self._piece_at[ids], size)]
-        total = np.concatenate([[0], np.cumsum(size)])
-        offsets = total[np.concatenate([[0], np.cumsum(counts)])].astype(np.int64)
-        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-
 
 @lru_cache(maxsize=2)
 def word_table(path: str) -> WordTable:
@@ -188,6 +198,11 @@ def word_table(path: str) -> WordTable:
     return WordTable(path)
 
 
+@lru_cache(maxsize=2)
+def piece_table(path: str) -> PieceTable:
+    return PieceTable(path)
+
+
 def encode_text(text: Column | str, tokenizer: str | None = None) -> Column:
     """The ids of a whole text as little-endian unsigned 32-bit numbers; null and empty texts give none."""
     path = tokenizer or default_tokenizer()
@@ -215,7 +230,7 @@ def decode_ids(ids: Column | str, tokenizer: str | None = None) -> Column:
             done = []
             for a, b in chunks(np.diff(offsets)):
                 part = np.frombuffer(data[offsets[a]:offsets[b]].tobytes(), "<u4")
-                texts = word_table(path).decode(part, np.diff(offsets[a:b + 1]) // 4)
+                texts = piece_table(path).decode(part, np.diff(offsets[a:b + 1]) // 4)
                 try:
                     done.append(texts.cast(pa.large_string()).cast(pa.string()))
                 except pa.ArrowInvalid:
