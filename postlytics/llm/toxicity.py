@@ -82,7 +82,12 @@ def _association(toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndarr
 def fit(texts: list[str], labels: list[int], min_association: float = MIN_ASSOCIATION) -> SentenceModel:
     """Fit word weights to document labels by gradient steps through the noisy-or."""
     data, offsets = text_buffer(pa.array(texts, pa.string()))
-    hashes, sentence, _, text = _instances(data, offsets)
+    parts, sentences = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))], 0
+    for a, b in chunks(np.diff(offsets)):
+        words, place, starts, own = _instances(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
+        parts.append((words, place + sentences, own + a))
+        sentences += len(starts)
+    hashes, sentence, text = (np.concatenate(x) for x in zip(*parts))
     y = np.asarray(labels, float)
     # near copies must not count their words again and again, so support is counted over distinct sentences
     words, place = np.unique(hashes, return_inverse=True)
@@ -131,9 +136,11 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, text: str = "text",
     """
     known = labels.where(F.col(label).isin(0, 1)).groupBy(F.col(key).alias("_key")).agg(F.max(label).alias("_label"))
     rows = documents.where(F.length(text).between(1, TRAIN_CHARS)).select(F.col(key).alias("_key"), F.col(text).alias("_text"))
-    rows = rows.join(known, "_key")
-    sample = [r for value in (0, 1) for r in
-              rows.where(F.col("_label") == value).orderBy(F.xxhash64("_key"), "_text").limit(train_docs).collect()]
+    found = rows.select("_key").distinct().join(known, "_key")
+    zero, one = (found.where(F.col("_label") == value).orderBy(F.xxhash64("_key"), "_key").limit(train_docs) for value in (0, 1))
+    # at most two times ``train_docs`` ids, so they can go to every task and the texts need not move
+    sample = rows.join(F.broadcast(zero.unionByName(one)), "_key").collect()
+    sample = sorted(set(sample), key=lambda r: (r["_key"], r["_text"]))
     return fit([r["_text"] for r in sample], [r["_label"] for r in sample])
 
 
