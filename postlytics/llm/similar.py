@@ -78,8 +78,13 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int = SHINGLE_WOR
 
 
 def _shingles(text: Column, share: float) -> Column:
-    """``struct<n, id, hashes>``: number of shingles, a hash of the set (null if empty), and the lowest ``share`` of all hashes."""
+    """``struct<n, id, hashes, bits>`` of a text's shingles.
+
+    ``n`` is their number, ``id`` a hash of the set (null if empty), ``hashes`` the lowest ``share`` of all hashes,
+    and ``bits`` the bitmap of the set if ``share`` is 1.
+    """
     limit = np.uint64(min(int(share * 2.0 ** 64), (1 << 64) - 1))
+    kind = pa.struct([("n", pa.int64()), ("id", pa.int64()), ("hashes", pa.list_(pa.int64())), ("bits", pa.binary())])
 
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in batches:
@@ -92,39 +97,33 @@ def _shingles(text: Column, share: float) -> Column:
                 np.add.at(ids, text, mix(found ^ _MUL))
                 low = found <= limit if share else np.zeros(len(found), bool)
                 at = np.concatenate([[0], np.cumsum(np.bincount(text[low], minlength=b - a))]).astype(np.int32)
+                bits = _bitmaps(found, n) if share == 1 else [None] * (b - a)
                 done.append(pa.StructArray.from_arrays(
                     [pa.array(n, pa.int64()), pa.array(mix(ids).view(np.int64), mask=n == 0),
-                     pa.ListArray.from_arrays(pa.array(at), pa.array(found[low].view(np.int64)))], names=["n", "id", "hashes"]))
-            kind = pa.struct([("n", pa.int64()), ("id", pa.int64()), ("hashes", pa.list_(pa.int64()))])
-            yield pa.concat_arrays([x.cast(kind) for x in done]) if done else pa.array([], kind)
-
-    return F.arrow_udf(find, "struct<n: bigint, id: bigint, hashes: array<bigint>>")(text)
+                     pa.ListArray.from_arrays(pa.array(at), pa.array(found[low].view(np.int64))), pa.array(bits, pa.binary())], fields=list(kind)))
+            yield pa.concat_arrays(done) if done else pa.array([], kind)
 
-
-def _needed(n: Column) -> Column:
-    """The fewest shingles that a set of ``n`` shares with any set it links to."""
-    return F.ceil(F.lit(80) * n / 100)
+    return F.arrow_udf(find, "struct<n: bigint, id: bigint, hashes: array<bigint>, bits: binary>")(text)
 
 
-def _signature(column: pa.Array, bands: np.ndarray) -> pa.Array:
+def _bitmaps(hashes: np.ndarray, n: np.ndarray) -> list[bytes]:
     """A bitmap of each set, of 256 bits times two to the power of its band."""
-    offsets, values = np.asarray(column.offsets), column.values.to_numpy(zero_copy_only=False).view(np.uint64)
-    out = []
-    for a, b, band in zip(offsets[:-1], offsets[1:], bands):
+    out, ends = [], np.cumsum(n)
+    for end, size, band in zip(ends.tolist(), n.tolist(), np.maximum(np.frexp(n)[1] - 7, 0).tolist()):
         bits = np.zeros(256 << band, np.uint8)
-        bits[(values[a:b] & np.uint64((256 << band) - 1)).astype(np.int64)] = 1
+        bits[(hashes[end - size:end] & np.uint64((256 << band) - 1)).astype(np.int64)] = 1
         out.append(np.packbits(bits).tobytes())
-    return pa.array(out, pa.binary())
+    return out
 
 
-def _signatures(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    for hashes, bands in batches:
-        yield _signature(hashes, bands.to_numpy(zero_copy_only=False))
+def _needed(n: Column) -> Column:
+    """The fewest shingles that a set of ``n`` shares with any set it links to."""
+    return F.ceil(F.lit(80) * n / 100)
 
 
 def _band(n: Column) -> Column:
     """Size class: band ``b`` holds sets of ``64 * 2**b`` shingles and more; band 0 also the smaller ones."""
-    return F.greatest(F.floor(F.log2(F.greatest(n, F.lit(1)) / 64)), F.lit(0)).cast("int")
+    return F.greatest(F.length(F.bin(n)) - 7, F.lit(0))
 
 
 class SignatureTree:
@@ -261,8 +260,7 @@ def link_similar(documents: DataFrame, text: str = "text", key: str = "doc_id")
     able = (nodes.where("n > 0").groupBy("id").agg(F.min("n").alias("n"), F.min("_key").alias("_key"))
             .join(alone, "id", "left").where(F.coalesce("alone", F.lit(0)) <= F.col("n") - _needed(F.col("n"))).select("_key").distinct().checkpoint())
     sets = (rows.join(able, "_key", "left_semi").select(_shingles(F.col("_text"), 1).alias("s")).select("s.*")
-            .where("n > 0").withColumn("band", _band(F.col("n"))))
-    sets = sets.withColumn("bits", F.arrow_udf(_signatures, "binary")("hashes", "band")).dropDuplicates(["id"]).checkpoint()
+            .where("n > 0").withColumn("band", _band(F.col("n"))).dropDuplicates(["id"]).checkpoint())
 
     prefix = F.slice("hashes", 1, (F.col("n") - _needed(F.col("n")) + 1).cast("int"))
     near = F.when((F.col("band") > 0) & (_band(_needed(F.col("n"))) < F.col("band")), F.array(F.col("band"), F.col("band") - 1)).otherwise(F.array("band"))
