@@ -141,23 +141,29 @@ class SignatureTree:
         """Whether any set below ``a`` can link to any set below ``b`` in another component."""
         bits, low, high, slack, first, last = self.levels[level]
         fits = (5 * high[a] >= 4 * low[b]) & (5 * high[b] >= 4 * low[a]) & ((first[a] != last[b]) | (last[a] != first[b]))
-        for part in np.split(np.flatnonzero(fits), range(65_536, int(fits.sum()), 65_536)):
+        for part in np.split(np.flatnonzero(fits), range(16_384, int(fits.sum()), 16_384)):
             x, y = a[part], b[part]
             most = np.bitwise_count(bits[x] & bits[y]).sum(1, dtype=np.int64) + np.minimum(slack[x], slack[y])
             fits[part] = 9 * most >= 4 * (low[x] + low[y])
         return fits
 
     def pairs(self) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs of leaves that can link, found by walking the tree against itself."""
-        a = b = np.zeros(1, np.int64)
-        for level in range(len(self.levels) - 2, -1, -1):
-            n, step = len(self.levels[level][0]), np.arange(FANOUT)
+        """All pairs of leaves that can link, found by walking the tree against itself, a few nodes at a time."""
+        zero, step = np.zeros(1, np.int64), np.arange(FANOUT)
+        todo, found = [(len(self.levels) - 1, zero, zero)] if len(self.levels) > 1 else [], [(zero[:0], zero[:0])]
+        while todo:
+            level, a, b = todo.pop()
+            if len(a) > 1_024:
+                todo += [(level, a[1_024:], b[1_024:])]
+                a, b = a[:1_024], b[:1_024]
+            level, n = level - 1, len(self.levels[level - 1][0])
             a, b = (x.ravel() for x in np.broadcast_arrays((a * FANOUT)[:, None, None] + step[:, None], (b * FANOUT)[:, None, None] + step))
             real = (a < n) & (b < n) & ((a < b) if level == 0 else (a <= b))
             a, b = a[real], b[real]
             fits = self.possible(level, a, b)
-            a, b = a[fits], b[fits]
-        return (a, b) if len(self.levels) > 1 else (a[:0], b[:0])
+            if fits.any():
+                (todo if level else found).append((level, a[fits], b[fits]) if level else (a[fits], b[fits]))
+        return tuple(np.concatenate([x[i] for x in found]) for i in (0, 1))
 
     def spanning_pairs(self) -> tuple[np.ndarray, np.ndarray]:
         """Enough pairs of leaves to join everything that can link, directly or through others."""

@@ -27,7 +27,8 @@ def good_quality(spark: SparkSession, documents: DataFrame, data_dir: str) -> Da
     """Keep documents that pass the quality rules, with cutoffs certified on the labelled ones."""
     checkpoint_root(spark)
     good = read_table(spark, data_dir, "labels").groupBy(F.col("doc_id").alias("_id")).agg(F.max("quality").alias("_good"))
-    counted = documents.withColumn("_counts", text_counts(F.col("text")))
+    # explode keeps the counts from being worked out again for every condition on them
+    counted = documents.select("*", F.explode(F.array(text_counts(F.col("text")))).alias("_counts"))
     labelled = counted.select("doc_id", "_counts").join(good.where("_good = 1"), F.col("doc_id") == F.col("_id"))
     cutoffs = certify_cutoffs(labelled, F.lit(True), "_counts")
     return counted.where(accepted(F.col("_counts"), cutoffs)).drop("_counts")
