@@ -107,11 +107,11 @@ def _shingles(text: Column, share: float) -> Column:
 
 
 def _bitmaps(hashes: np.ndarray, n: np.ndarray) -> list[bytes]:
-    """A bitmap of each set, of 256 bits times two to the power of its band."""
+    """A bitmap of each set, of 2,048 bits times two to the power of its band."""
     out, ends = [], np.cumsum(n)
     for end, size, band in zip(ends.tolist(), n.tolist(), np.maximum(np.frexp(n)[1] - 7, 0).tolist()):
-        bits = np.zeros(256 << band, np.uint8)
-        bits[(hashes[end - size:end] & np.uint64((256 << band) - 1)).astype(np.int64)] = 1
+        bits = np.zeros(2048 << band, np.uint8)
+        bits[(hashes[end - size:end] & np.uint64((2048 << band) - 1)).astype(np.int64)] = 1
         out.append(np.packbits(bits).tobytes())
     return out
 
@@ -214,7 +214,7 @@ def _pairs(rows: pa.Table, at: np.ndarray, every: bool) -> pa.RecordBatch:
     bands, signatures, found = rows["band"].to_numpy(), rows["bits"].to_pylist(), set()
     for start, end in zip(at[:-1].tolist(), at[1:].tolist()):
         if end - start > 1:
-            width = 32 << int(bands[start])
+            width = 256 << int(bands[start])
             # a set of the next band has twice the bits; its halves are laid over each other
             bits = np.stack([np.bitwise_or.reduce(np.frombuffer(s, np.uint8).reshape(-1, width), 0) for s in signatures[start:end]])
             part = slice(start, end)
