@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postlytics.operators.parse import accepted, decode, first_arrival, post_columns
 from postlytics.sources.fs import exists, write_once
@@ -59,6 +60,13 @@ def failed_fetches(fetch_log: DataFrame) -> DataFrame:
     return fetch_log.filter(F.col("status_code") != 200).select("fetch_id", "uid", "status_code")
 
 
+def read_loads(spark, path: str) -> DataFrame:
+    """All loads of an archive table; ``load_id`` stays the text it was given, so 01 and 1 are two loads."""
+    schema = T.StructType([T.StructField(f.name, T.StringType() if f.name == "load_id" else f.dataType)
+                           for f in spark.read.parquet(path).schema])
+    return spark.read.schema(schema).parquet(path)
+
+
 def archive_keys(spark, archive_dir: str, table: str, key: str, base: DataFrame | None,
                  exclude_load: str) -> DataFrame:
     """Stored keys of one archive table: the base table plus earlier loads."""
@@ -67,7 +75,7 @@ def archive_keys(spark, archive_dir: str, table: str, key: str, base: DataFrame
         parts.append(base.select(F.col(key).cast("string").alias("id_str")))
     path = f"{archive_dir}/{table}"
     if exists(spark, path):
-        loads = spark.read.parquet(path).filter(F.col("load_id") != exclude_load)
+        loads = read_loads(spark, path).filter(F.col("load_id") != exclude_load)
         parts.append(loads.select(F.col(key).cast("string").alias("id_str")))
     if not parts:
         return spark.createDataFrame([], "id_str STRING")
@@ -96,7 +104,7 @@ def load_into_archive(rows: DataFrame, fetch_log: DataFrame | None, archive_dir:
     if fetch_log is not None:
         failed = failed_fetches(fetch_log)
         if exists(spark, f"{archive_dir}/failed_users"):
-            earlier = spark.read.parquet(f"{archive_dir}/failed_users").filter(F.col("load_id") != load_id)
+            earlier = read_loads(spark, f"{archive_dir}/failed_users").filter(F.col("load_id") != load_id)
             failed = failed.join(earlier.select("fetch_id"), "fetch_id", "left_anti")
         write_once(failed, f"{archive_dir}/failed_users/load_id={load_id}")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlytics.functions.times import utc_text
 from postlytics.functions.text import json_string_literal, strip_non_ascii
 from postlytics.operators import selection
 from postlytics.operators.terms import token_matches, watch_list
@@ -71,7 +72,7 @@ def normalize_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 def activity_lines(english_posts: DataFrame) -> DataFrame:
     """'yyyy-MM-dd HH:mm:ss,screen_name,"json text"' for each post (UTC time)."""
     text = json_string_literal(F.translate("text", '"', "'"))
-    line = F.concat(F.date_format("msg_ts", "yyyy-MM-dd HH:mm:ss"), F.lit(","),
+    line = F.concat(utc_text("msg_ts"), F.lit(","),
                     F.coalesce(F.col("screen_name"), F.lit("")), F.lit(","), text)
     return english_posts.select("id", line.alias("line"))
 

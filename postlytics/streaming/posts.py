@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlytics.functions.times import utc_hour
 from postlytics.functions.text import ASCII_SPACE_CLASS
 from postlytics.operators import archive, reports
 from postlytics.operators.enrich import enrich_posts
@@ -137,7 +138,7 @@ def hourly_region_sentiment(spark: SparkSession, data_dir: str, out_dir: str | N
     """
     posts = _post_table_job(spark, data_dir, ["created_at", "location", "sentiment"], "hourly-regions",
                             out_dir, trigger, max_files_per_trigger, with_lexicon=True)
-    timed = posts.filter(F.col("created_at").isNotNull()).withColumn("hour", F.date_trunc("hour", "created_at"))
+    timed = posts.filter(F.col("created_at").isNotNull()).withColumn("hour", utc_hour("created_at"))
     return reports.sentiment_by_location(timed, by=["hour"]).select("hour", "location", "n_posts", "avg_sentiment")
 
 
