@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postlytics.llm.arrays import chunks, mix, ranges, span_hashes, text_buffer
 from postlytics.llm.components import components
@@ -31,8 +32,8 @@ from postlytics.llm.components import components
 SHINGLE_WORDS = 5
 #: Part of all shingles that is counted to rule documents out.
 COUNTED = 0.3
-#: Nodes of a bucket that one task compares; larger buckets are split into blocks.
-BLOCK = 4_096
+#: Nodes of a bucket that one task compares, and bytes of their bitmaps; larger buckets are split into blocks.
+BLOCK, BLOCK_BYTES = 4_096, 1 << 24
 #: Siblings under one inner node of a signature tree.
 FANOUT = 8
 
@@ -77,19 +78,18 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int = SHINGLE_WOR
     return found[keep], np.bincount(own[keep], minlength=n)
 
 
-def _shingles(text: Column, share: float) -> Column:
-    """``struct<n, id, hashes, bits>`` of a text's shingles.
+def _shingles(rows: DataFrame, share: float) -> DataFrame:
+    """``_key``, ``n``, ``id``, ``hashes`` and ``bits`` of the shingles of each row (``_key``, ``_text``).
 
     ``n`` is their number, ``id`` a hash of the set (null if empty), ``hashes`` the lowest ``share`` of all hashes,
-    and ``bits`` the bitmap of the set if ``share`` is 1.
+    and ``bits`` the bitmap of the set if ``share`` is 1.  Results leave a task in small batches, since they are
+    larger than the texts.
     """
     limit = np.uint64(min(int(share * 2.0 ** 64), (1 << 64) - 1))
-    kind = pa.struct([("n", pa.int64()), ("id", pa.int64()), ("hashes", pa.list_(pa.int64())), ("bits", pa.binary())])
 
-    def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for column in batches:
-            data, offsets = text_buffer(column)
-            done = []
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = text_buffer(batch.column(1))
             for a, b in chunks(np.diff(offsets)):
                 found, n = shingle_sets(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
                 text = np.repeat(np.arange(b - a), n)
@@ -98,12 +98,13 @@ def _shingles(text: Column, share: float) -> Column:
                 low = found <= limit if share else np.zeros(len(found), bool)
                 at = np.concatenate([[0], np.cumsum(np.bincount(text[low], minlength=b - a))]).astype(np.int32)
                 bits = _bitmaps(found, n) if share == 1 else [None] * (b - a)
-                done.append(pa.StructArray.from_arrays(
-                    [pa.array(n, pa.int64()), pa.array(mix(ids).view(np.int64), mask=n == 0),
-                     pa.ListArray.from_arrays(pa.array(at), pa.array(found[low].view(np.int64))), pa.array(bits, pa.binary())], fields=list(kind)))
-            yield pa.concat_arrays(done) if done else pa.array([], kind)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(a, b - a), pa.array(n, pa.int64()), pa.array(mix(ids).view(np.int64), mask=n == 0),
+                     pa.ListArray.from_arrays(pa.array(at), pa.array(found[low].view(np.int64))), pa.array(bits, pa.binary())],
+                    names=["_key", "n", "id", "hashes", "bits"])
 
-    return F.arrow_udf(find, "struct<n: bigint, id: bigint, hashes: array<bigint>, bits: binary>")(text)
+    kind = T.StructType([rows.schema["_key"]]).add("n", "long").add("id", "long").add("hashes", T.ArrayType(T.LongType())).add("bits", "binary")
+    return rows.select("_key", "_text").mapInArrow(find, kind)
 
 
 def _bitmaps(hashes: np.ndarray, n: np.ndarray) -> list[bytes]:
@@ -230,7 +231,7 @@ def _candidates(prefixes: DataFrame, sets: DataFrame, roots: DataFrame, every: b
                                                   members[0].alias("m1"), members[1].alias("m2"))
                .where("low <> high").groupBy("band", "size", "m1", "m2").agg(F.min("bucket").alias("bucket")))  # one of those with equal members
     rows = rows.join(buckets.select("bucket", "band", "size"), ["bucket", "band"])
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    blocks = F.ceil(F.col("size") / F.least(F.lit(BLOCK), F.lit(BLOCK_BYTES) / (256 * F.pow(F.lit(2), F.col("band"))))).cast("int")
     own = F.pmod(F.hash("id"), blocks)
     # blocks meet in pairs: block i takes part in the comparisons i * blocks + j and j * blocks + i
     meets = F.transform(F.sequence(F.lit(0), blocks - 1), lambda j: F.least(own, j) * blocks + F.greatest(own, j))
@@ -259,13 +260,13 @@ def link_similar(documents: DataFrame, text: str = "text", key: str = "doc_id")
     by 64-bit hashes.
     """
     rows = documents.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
-    nodes = rows.select("_key", _shingles(F.col("_text"), 0).alias("s")).select("_key", "s.n", "s.id").checkpoint()
-    seen = rows.select(_shingles(F.col("_text"), COUNTED).alias("s")).select("s.id", F.explode("s.hashes").alias("hash"))
+    nodes = _shingles(rows, 0).select("_key", "n", "id").checkpoint()
+    seen = _shingles(rows, COUNTED).select("id", F.explode("hashes").alias("hash"))
     alone = (seen.groupBy("hash").agg(F.min("id").alias("id"), F.max("id").alias("other")).where("id = other")
              .groupBy("id").agg(F.count("*").alias("alone")))
     able = (nodes.where("n > 0").groupBy("id").agg(F.min("n").alias("n"), F.min("_key").alias("_key"))
             .join(alone, "id", "left").where(F.coalesce("alone", F.lit(0)) <= F.col("n") - _needed(F.col("n"))).select("_key").distinct().checkpoint())
-    sets = (rows.join(able, "_key", "left_semi").select(_shingles(F.col("_text"), 1).alias("s")).select("s.*")
+    sets = (_shingles(rows.join(able, "_key", "left_semi"), 1).drop("_key")
             .where("n > 0").withColumn("band", _band(F.col("n"))).dropDuplicates(["id"]).checkpoint())
 
     prefix = F.slice("hashes", 1, (F.col("n") - _needed(F.col("n")) + 1).cast("int"))
