@@ -9,8 +9,6 @@ when the word just before it is a negator.  The sentence total, clamped to
 
 from __future__ import annotations
 
-from itertools import chain
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,11 +39,10 @@ def sentences(text: Column) -> Column:
     return F.filter(runs, lambda s: s.rlike(NON_BLANK))
 
 
-def lexicon_literal(pairs: list[tuple[str, int]]) -> Column:
-    """A literal map word -> weight for a small lexicon."""
-    if not pairs:
-        return F.create_map().cast("map<string,int>")
-    return F.create_map(*[F.lit(x) for x in chain.from_iterable(pairs)]).cast("map<string,int>")
+def word_weight(word: Column, lexicon: Column) -> Column:
+    """Weight of ``word`` in a lexicon laid out by word hash; 0 for an unknown word."""
+    bucket = F.get(lexicon, F.pmod(F.hash(word), F.size(lexicon)))
+    return F.coalesce(F.try_element_at(bucket, word), F.lit(0))
 
 
 def sentence_label(sentence: Column, lexicon: Column) -> Column:
@@ -54,7 +51,7 @@ def sentence_label(sentence: Column, lexicon: Column) -> Column:
     negators = F.array(*[F.lit(w) for w in NEGATORS])
 
     def weight(word: Column, i: Column) -> Column:
-        base = F.coalesce(F.try_element_at(lexicon, word), F.lit(0))
+        base = word_weight(word, lexicon)
         flipped = F.coalesce(F.array_contains(negators, F.get(words, i - 1)), F.lit(False))
         return F.when(flipped, -base).otherwise(base)
 
@@ -62,11 +59,6 @@ def sentence_label(sentence: Column, lexicon: Column) -> Column:
     return clamp(total)
 
 
-def sentence_labels(text: Column, lexicon: Column) -> Column:
-    """Array of the labels of the text's sentences."""
-    return F.transform(sentences(text), lambda s: sentence_label(s, lexicon))
-
-
 def post_score(text: Column, lexicon: Column) -> Column:
     """Sum of sentence labels clamped once to [-2, 2]; 0 without sentences.
 
@@ -82,7 +74,7 @@ def post_score(text: Column, lexicon: Column) -> Column:
 
     def step(acc: Column, tok: Column) -> Column:
         boundary = tok.isin(".", "!", "?", "\n")
-        weight = F.coalesce(F.try_element_at(lexicon, tok), F.lit(0))
+        weight = word_weight(tok, lexicon)
         signed = F.when(acc["neg"], -weight).otherwise(weight)
         return F.struct(
             F.when(boundary, F.lit(0)).otherwise(acc["s"] + signed).alias("s"),

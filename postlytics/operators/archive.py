@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postlytics.operators.parse import accepted, decode, first_arrival, post_columns
+from postlytics.operators.parse import decode_posts, first_arrival, post_columns
 from postlytics.sources.fs import exists, write_once
 
 # Order in which a timeline fetch returned its posts; "first" follows it.
@@ -21,7 +21,7 @@ FETCH_ORDER = ["fetched_at", "fetch_id", "page", "item_no"]
 
 def timeline_rows(timeline: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
     """Accepted timeline posts (one row per returned post, repeats included)."""
-    decoded = decode(timeline).filter(accepted())
+    decoded = decode_posts(timeline)
     cols = {**post_columns(), **(extra or {})}
     return decoded.select("requested_uid", *FETCH_ORDER,
                           *[expr.alias(name) for name, expr in cols.items()])

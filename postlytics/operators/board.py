@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlytics.functions.numbers import lenient_bigint
-from postlytics.operators.terms import bounded_broadcast
 
 # Wide enough that a line with a few extra fields still parses.
 _LINE_SCHEMA = ", ".join(f"f{i} STRING" for i in range(8))
@@ -40,7 +39,7 @@ def summary_rows(lines: DataFrame) -> DataFrame:
 
 def watch_locations(rows: DataFrame, regions: DataFrame) -> DataFrame:
     """Rows whose location equals a watched code exactly (column ``term``)."""
-    codes = bounded_broadcast(regions.select(F.col("term").alias("location")).distinct())
+    codes = regions.select(F.col("term").alias("location")).distinct()
     return rows.join(codes, "location", "left_semi").select(*SUMMARY_COLUMNS)
 
 

@@ -15,9 +15,7 @@ from pyspark.sql import functions as F
 from postlytics.functions.geo import resolve_region
 from postlytics.functions.numbers import lenient_bigint, ratio
 from postlytics.functions.sentiment import post_score
-from postlytics.operators.lexicon import Lexicon
 from postlytics.operators.parse import accepted_messages, first_arrival
-from postlytics.operators.sentiment import with_sentiment
 
 ENRICHED_COLUMNS = [
     "id", "user_id", "screen_name", "lang", "reply_to_id", "text", "followers_count",
@@ -52,17 +50,17 @@ def engagement_columns(p: Column | None = None) -> dict[str, Column]:
     }
 
 
-def enrichment_columns(lexicon: Lexicon | None, p: Column | None = None) -> dict[str, Column]:
+def enrichment_columns(lexicon: Column | None, p: Column | None = None) -> dict[str, Column]:
     """Engagement, region and (with a literal lexicon) sentiment, per message."""
     p = F.col("p") if p is None else p
     cols = engagement_columns(p)
     cols["location"] = resolve_region(p["user"]["location"])
-    if lexicon is not None and lexicon.is_literal:
-        cols["sentiment"] = post_score(p["text"], lexicon.literal)
+    if lexicon is not None:
+        cols["sentiment"] = post_score(p["text"], lexicon)
     return cols
 
 
-def enriched_messages(messages: DataFrame, lexicon: Lexicon | None,
+def enriched_messages(messages: DataFrame, lexicon: Column | None,
                       columns: Sequence[str] | None = None) -> DataFrame:
     """Accepted messages with the enriched columns (no shuffle).
 
@@ -71,7 +69,7 @@ def enriched_messages(messages: DataFrame, lexicon: Lexicon | None,
     return accepted_messages(messages, enrichment_columns(lexicon), columns)
 
 
-def enrich_posts(messages: DataFrame, lexicon: Lexicon | None,
+def enrich_posts(messages: DataFrame, lexicon: Column | None,
                  columns: Sequence[str] = ENRICHED_COLUMNS) -> DataFrame:
     """One enriched row per distinct post id, from its first accepted message.
 
@@ -79,9 +77,4 @@ def enrich_posts(messages: DataFrame, lexicon: Lexicon | None,
     JSON fields and expressions nobody asked for.
     """
     cols = list(columns)
-    if lexicon is not None and not lexicon.is_literal and "sentiment" in cols:
-        base = [c for c in cols if c != "sentiment"]
-        need_text = base + (["text"] if "text" not in base else [])
-        posts = first_arrival(enriched_messages(messages, None, need_text), "id", need_text)
-        return with_sentiment(posts, lexicon).select(*cols)
     return first_arrival(enriched_messages(messages, lexicon, cols), "id", cols)

@@ -1,40 +1,34 @@
-"""Access to a word-weight lexicon for sentiment scoring.
-
-A lexicon of bounded size is turned into a literal map, so that scoring is a
-pure per-row expression (no shuffle, no join).  A larger lexicon is scored
-with an exact join instead (see ``operators.sentiment``), so no size limit
-ever changes a result.
-"""
+"""Access to a word-weight lexicon for sentiment scoring."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlytics.functions.sentiment import lexicon_literal
 
-# Largest lexicon embedded as a literal map; map probes are linear scans.
-MAX_LITERAL_WORDS = 2_000
+def _words(lexicon: DataFrame) -> DataFrame:
+    """Each word once; a null weight counts as 0, and of a repeated word the largest weight holds."""
+    return (lexicon.where(F.col("word").isNotNull()).groupBy(F.col("word").cast("string").alias("word"))
+            .agg(F.max(F.coalesce(F.col("weight").cast("int"), F.lit(0))).alias("weight")))
+
 
+def word_weights(lexicon: DataFrame) -> dict[str, int]:
+    """Weight by word.
 
-@dataclass
-class Lexicon:
-    table: DataFrame
-    literal: Column | None
+    A lexicon grows with a language's vocabulary, not with the posts, so it fits on the driver.
+    """
+    return {r["word"]: r["weight"] for r in _words(lexicon).collect()}
 
-    @property
-    def is_literal(self) -> bool:
-        return self.literal is not None
 
+def load_lexicon(lexicon: DataFrame) -> Column:
+    """The lexicon as a literal array of small maps, in which a word stands at its hash.
 
-def load_lexicon(lexicon: DataFrame, max_literal_words: int = MAX_LITERAL_WORDS) -> Lexicon:
-    """Inspect at most ``max_literal_words + 1`` rows to choose the scoring path."""
-    table = lexicon.select(F.col("word").cast("string").alias("word"),
-                           F.col("weight").cast("int").alias("weight")).filter(F.col("word").isNotNull())
-    head = table.limit(max_literal_words + 1).collect()
-    if len(head) > max_literal_words:
-        return Lexicon(table, None)
-    pairs = [(r["word"], int(r["weight"] or 0)) for r in head]
-    return Lexicon(table, lexicon_literal(pairs))
+    A probe looks at one map of about one word, so it costs the same for ten words or a hundred thousand.
+    """
+    rows = _words(lexicon).select("word", "weight", F.hash("word").alias("hash")).collect()
+    buckets: list[dict[str, int]] = [{} for _ in range(max(1, len(rows)))]
+    for row in rows:
+        buckets[row["hash"] % len(buckets)][row["word"]] = row["weight"]
+    return F.from_json(F.lit(json.dumps(buckets)), "array<map<string,int>>")

@@ -21,8 +21,6 @@ MESSAGE_KEY = ["topic", "part_no", "msg_offset"]
 # Arrival order of messages; every "first" of the stream is by this order.
 SEQ_COLUMNS = ["msg_ts", "part_no", "msg_offset"]
 
-REJECT_REASONS = ("empty", "bad_json", "notice", "missing_id", "missing_text", "missing_user")
-
 
 def decode(messages: DataFrame, payload_col: str = "payload", paths=None) -> DataFrame:
     """Add ``p``, the payload parsed with the declared post schema.
@@ -63,6 +61,18 @@ def parse_created_at(value: Column) -> Column:
     return F.try_to_timestamp(without_day, F.lit(CREATED_AT_FORMAT))
 
 
+def decode_posts(messages: DataFrame, paths=None) -> DataFrame:
+    """The messages that are posts, with ``p`` as in ``decode``.
+
+    A filter on ``p`` would be pushed below the parse, which Spark then repeats for
+    each condition; filtering a one-element array parses every payload once.  The keys are
+    read first, as ``reject_reason`` does, since a parse may take a payload that was cut off.
+    """
+    parsed = F.from_json(F.col("payload"), payload_schema(paths))
+    whole = messages.where(F.json_object_keys("payload").isNotNull())
+    return whole.select("*", F.explode(F.filter(F.array(parsed), accepted)).alias("p"))
+
+
 def post_columns(p: Column | None = None, payload: Column | None = None) -> dict[str, Column]:
     """Flattened post fields of a decoded payload, by output name."""
     p = F.col("p") if p is None else p
@@ -110,7 +120,7 @@ def accepted_messages(messages: DataFrame, extra: dict[str, Column] | None = Non
         cols = {k: v for k, v in cols.items() if k in columns}
         known = paths_for([c for c in columns if c not in SEQ_COLUMNS and c != "topic"])
         paths = None if known is None else known | set(extra_paths)
-    decoded = decode(messages, paths=paths).filter(accepted())
+    decoded = decode_posts(messages, paths)
     return decoded.select(*[F.col(c) for c in ("topic", *SEQ_COLUMNS)],
                           *[expr.alias(name) for name, expr in cols.items()])
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlytics.functions.text import hash_fraction_keep
-from postlytics.operators.terms import bounded_broadcast
 
 
 def filter_language(posts: DataFrame, lang: str = "en") -> DataFrame:
@@ -32,5 +31,5 @@ def sample_by_hash(df: DataFrame, key: str, fraction: float, seed: str) -> DataF
 
 def direct_replies(posts: DataFrame, roots: DataFrame, lang: str = "en") -> DataFrame:
     """Posts in ``lang`` that answer one of the root ids (column ``term``)."""
-    root_ids = bounded_broadcast(roots.select(F.col("term").alias("reply_to_id")))
+    root_ids = roots.select(F.col("term").alias("reply_to_id"))
     return filter_language(posts, lang).join(root_ids, "reply_to_id", "left_semi")

@@ -1,63 +1,17 @@
-"""Sentence and post sentiment over DataFrames.
-
-With a literal lexicon both are per-row expressions.  With a large lexicon the
-words are exploded and joined to it (broadcast when the lexicon is small
-enough, a shuffle join otherwise) and summed back per sentence and per post.
-"""
+"""Sentence sentiment over DataFrames."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlytics.functions.sentiment import (
-    NEGATORS, WORD_PATTERN, clamp, post_score, sentence_label, sentences,
-)
-from postlytics.operators.lexicon import Lexicon
-
-# Lexicons up to this many rows are broadcast in the join path.
-BROADCAST_LEXICON_ROWS = 5_000_000
-
-
-def _sentence_rows(posts: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    return posts.select(F.col(id_col).alias("id"),
-                        F.posexplode(sentences(F.col(text_col))).alias("pos", "sentence"))
-
-
-def _joined_labels(sentence_rows: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """(id, pos, label) for every sentence, scored by joining the lexicon."""
-    word_list = F.regexp_extract_all(F.lower("sentence"), F.lit(WORD_PATTERN), 0)
-    pairs = F.transform(word_list, lambda w, i: F.struct(w.alias("word"), F.get(word_list, i - 1).alias("prev")))
-    words = sentence_rows.select("id", "pos", F.explode(pairs).alias("x")).select("id", "pos", "x.word", "x.prev")
-    lex = lexicon.table
-    if lex.limit(BROADCAST_LEXICON_ROWS + 1).count() <= BROADCAST_LEXICON_ROWS:
-        lex = F.broadcast(lex)
-    scored = words.join(lex, "word", "left").select(
-        "id", "pos",
-        F.when(F.col("prev").isin(*NEGATORS), -F.coalesce("weight", F.lit(0)))
-        .otherwise(F.coalesce("weight", F.lit(0))).alias("w"))
-    sums = scored.groupBy("id", "pos").agg(F.sum("w").alias("total"))
-    return sentence_rows.join(sums, ["id", "pos"], "left").select(
-        "id", "pos", "sentence", clamp(F.col("total")).alias("label"))
+from postlytics.functions.sentiment import sentence_label, sentences
 
 
-def sentence_sentiment(posts: DataFrame, lexicon: Lexicon, id_col: str = "id",
+def sentence_sentiment(posts: DataFrame, lexicon: Column, id_col: str = "id",
                        text_col: str = "text") -> DataFrame:
     """One row per sentence: id, pos (0-based), sentence and its label."""
-    rows = _sentence_rows(posts, id_col, text_col)
-    if lexicon.is_literal:
-        return rows.select("id", F.col("pos").cast("int").alias("pos"), "sentence",
-                           sentence_label(F.col("sentence"), lexicon.literal).alias("label"))
-    return _joined_labels(rows, lexicon).select(
-        "id", F.col("pos").cast("int").alias("pos"), "sentence", "label")
-
-
-def with_sentiment(posts: DataFrame, lexicon: Lexicon, id_col: str = "id",
-                   text_col: str = "text") -> DataFrame:
-    """Add ``sentiment``: sentence labels summed and clamped once."""
-    if lexicon.is_literal:
-        return posts.withColumn("sentiment", post_score(F.col(text_col), lexicon.literal))
-    labels = sentence_sentiment(posts, lexicon, id_col, text_col)
-    totals = labels.groupBy(F.col("id").alias(id_col)).agg(F.sum("label").alias("_total"))
-    return (posts.join(totals, id_col, "left")
-            .withColumn("sentiment", clamp(F.col("_total"))).drop("_total"))
+    rows = posts.select(F.col(id_col).alias("id"),
+                        F.posexplode(sentences(F.col(text_col))).alias("pos", "sentence"))
+    return rows.select("id", F.col("pos").cast("int").alias("pos"), "sentence",
+                       sentence_label(F.col("sentence"), lexicon).alias("label"))

@@ -1,8 +1,7 @@
 """Watched terms (tags, accounts, tracked words, root posts, regions) and matching.
 
-Term lists come from a table and are joined, never collected: the list is
-broadcast only after its size is checked, so a long list falls back to a
-shuffle join with the same result.
+Term lists come from a table and are joined, never collected; Spark
+broadcasts a list when its measured size is small.
 """
 
 from __future__ import annotations
@@ -12,17 +11,6 @@ from pyspark.sql import functions as F
 
 from postlytics.functions.text import tokens
 
-# Largest term list that is broadcast to every task.
-MAX_BROADCAST_TERMS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_TERMS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def watch_list(watch_terms: DataFrame, kind: str) -> DataFrame:
     """Distinct normalised terms of one kind, as column ``term``.
 
@@ -50,9 +38,8 @@ def token_matches(posts: DataFrame, terms: DataFrame, id_col: str = "id",
                   text_col: str = "text") -> DataFrame:
     """(id, term) for every term equal to one of the post's tokens.
 
-    Tokens are exploded per post and equi-joined to the broadcast term list,
-    so the posts are never shuffled for the match.
+    Tokens are exploded per post and equi-joined to the term list.
     """
     exploded = posts.select(F.col(id_col).alias("_id"),
                             F.explode(F.array_distinct(tokens(F.col(text_col)))).alias("term"))
-    return exploded.join(bounded_broadcast(terms), "term").select(F.col("_id").alias(id_col), "term")
+    return exploded.join(terms, "term").select(F.col("_id").alias(id_col), "term")

@@ -7,18 +7,17 @@ from pyspark.sql import functions as F
 
 from postlytics.functions.text import tokens
 from postlytics.operators.parse import SEQ_COLUMNS
-from postlytics.operators.terms import bounded_broadcast
 
 
 def root_authors(posts: DataFrame, roots: DataFrame) -> DataFrame:
     """(root_id, root_author) for the roots present among the posts."""
-    found = posts.join(bounded_broadcast(roots.select(F.col("term").alias("id"))), "id", "left_semi")
+    found = posts.join(roots.select(F.col("term").alias("id")), "id", "left_semi")
     return found.select(F.col("id").alias("root_id"), F.col("screen_name").alias("root_author"))
 
 
 def mentioning_replies(replies: DataFrame, authors: DataFrame) -> DataFrame:
     """Replies that mention their root's author ('@' + lower-cased screen name)."""
-    joined = replies.join(bounded_broadcast(authors), replies["reply_to_id"] == authors["root_id"])
+    joined = replies.join(authors, replies["reply_to_id"] == authors["root_id"])
     mention = F.concat(F.lit("@"), F.lower(F.col("root_author")))
     return joined.filter(F.array_contains(tokens(F.col("text")), mention))
 

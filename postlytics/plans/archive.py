@@ -8,14 +8,11 @@ from pyspark.sql import functions as F
 from postlytics.operators import archive
 from postlytics.operators.parse import first_arrival
 from postlytics.operators.selection import drop_retweets_by_prefix
-from postlytics.operators.terms import bounded_broadcast, watch_list
+from postlytics.operators.terms import watch_list
 from postlytics.session import scratch_path
 from postlytics.sources.csv_files import read_post_csv, write_post_csv
 from postlytics.sources.tables import read_table
 
-# Stored users up to this many rows are broadcast to the semi join.
-MAX_BROADCAST_USERS = 20_000_000
-
 
 def _timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.timeline_rows(read_table(spark, data_dir, "timeline_posts"))
@@ -24,8 +21,7 @@ def _timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Timeline posts of users already in the archive, each post once."""
     known = read_table(spark, data_dir, "archive_users").select(F.col("user_id").alias("requested_uid"))
-    rows = _timeline(spark, data_dir).join(bounded_broadcast(known, MAX_BROADCAST_USERS),
-                                           "requested_uid", "left_semi")
+    rows = _timeline(spark, data_dir).join(known, "requested_uid", "left_semi")
     return first_arrival(rows, "id", ["id", "user_id", "fetch_id", "fetched_at"], archive.FETCH_ORDER)
 
 
@@ -78,7 +74,7 @@ def timeline_export(spark: SparkSession, data_dir: str) -> DataFrame:
     accounts = watch_list(read_table(spark, data_dir, "watch_terms"), "account").select(
         F.lower("term").alias("account")).distinct()
     rows = _timeline(spark, data_dir).withColumn("account", F.lower("screen_name"))
-    picked = rows.join(bounded_broadcast(accounts), "account", "left_semi")
+    picked = rows.join(accounts, "account", "left_semi")
     first = first_arrival(picked, "id", ["id", "text"], archive.FETCH_ORDER)
     export = drop_retweets_by_prefix(first)
     path = scratch_path(spark, "timeline-export")

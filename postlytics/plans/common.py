@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from postlytics.operators.enrich import enrich_posts, enriched_messages
-from postlytics.operators.lexicon import Lexicon, load_lexicon
+from postlytics.operators.lexicon import load_lexicon
 from postlytics.operators.parse import first_arrival
 from postlytics.sources.tables import read_table
 
@@ -16,7 +16,7 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "messages")
 
 
-def lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
+def lexicon(spark: SparkSession, data_dir: str) -> Column:
     return load_lexicon(read_table(spark, data_dir, "lexicon"))
 
 

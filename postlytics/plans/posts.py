@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from postlytics.operators import reports
 from postlytics.operators.enrich import ENRICHED_COLUMNS
+from postlytics.operators.lexicon import word_weights
 from postlytics.operators.parse import PARSED_COLUMNS, parse_posts as parse, quarantine
 from postlytics.operators.model_scoring import LexiconSentenceModel, score_with_model as score_posts
 from postlytics.operators.sentiment import sentence_sentiment as label_sentences
 from postlytics.plans.common import enriched, lexicon, messages, posts
+from postlytics.sources.tables import read_table
 
 
 def parse_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,14 +146,10 @@ def report_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame
 def score_with_model(spark: SparkSession, data_dir: str, load_model=None) -> DataFrame:
     """Post sentiment from a pretrained sentence model loaded once per task.
 
-    Without a model, the lexicon table is packed into a word-weight model
-    (its size is checked when the lexicon is loaded).
+    Without a model, the lexicon table is packed into a word-weight model.
     """
     if load_model is None:
-        lex = lexicon(spark, data_dir)
-        if not lex.is_literal:
-            raise ValueError("the lexicon is too large to ship as a model; pass load_model")
-        weights = {r["word"]: int(r["weight"] or 0) for r in lex.table.collect()}
+        weights = word_weights(read_table(spark, data_dir, "lexicon"))
 
         def load_model():
             return LexiconSentenceModel(weights)

@@ -2,8 +2,8 @@
 
 Jobs that write intermediate tables (stream checkpoints, sink round trips,
 lineage cuts in iterative jobs) put them under the folder the cluster names in
-``spark.checkpoint.dir``.  Only when that setting is absent -- a laptop or a
-test run -- is a fresh local folder created and registered as the checkpoint
+``spark.checkpoint.dir``, and fail without it.  Only in local mode -- a laptop or
+a test run -- is a fresh local folder created and registered as the checkpoint
 directory, so that every later job of the same session shares it.
 """
 
@@ -44,6 +44,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="postlytics-")
         log.warning("spark.checkpoint.dir is not set; using local folder %s", root)
         spark.conf.set("spark.checkpoint.dir", root)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from postlytics.functions.times import utc_hour
 from postlytics.functions.text import ASCII_SPACE_CLASS
@@ -69,14 +70,16 @@ def per_batch_reports(posts: DataFrame) -> dict[str, DataFrame]:
 
 
 def live_region_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                        trigger: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                        trigger: dict | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame | StreamingQuery:
     """The live report job.
 
     Per micro-batch: enrich, keep each post's first message in the batch,
     publish the eight reports under ``reports/<name>/batch_id=N``, the region
     report as CSV ``count,average,location`` for the board, and the rejected
-    messages under ``quarantine``.  Returns sentiment per region per 10-second
-    window of message time over the whole stream.
+    messages under ``quarantine``.  Once everything available is read, returns
+    ``region_windows``.  With a trigger that keeps running, returns the query, to
+    wait on or to stop; ``region_windows`` reads the results so far.
     """
     out = out_dir or scratch_path(spark, "live-reports")
     lexicon = load_lexicon(read_table(spark, data_dir, "lexicon"))
@@ -96,7 +99,12 @@ def live_region_reports(spark: SparkSession, data_dir: str, out_dir: str | None
         posts.unpersist()
         batch.unpersist()
 
-    run_foreach_batch(_stream(spark, data_dir, max_files_per_trigger), handle, f"{out}/_checkpoint", trigger)
+    query = run_foreach_batch(_stream(spark, data_dir, max_files_per_trigger), handle, f"{out}/_checkpoint", trigger)
+    return query if query.isActive else region_windows(spark, out)
+
+
+def region_windows(spark: SparkSession, out: str) -> DataFrame:
+    """Sentiment per region per 10-second window of message time, over all batches in ``out``."""
     posts = first_arrival(_all_batches(spark, out, "posts"), "id", ["id", "msg_ts", "location", "sentiment"])
     by_window = reports.sentiment_by_location(posts.withColumn("window_start", window_start(F.col("msg_ts"))),
                                               by=["window_start"])

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import tempfile
+from unittest.mock import Mock
 
+import pytest
 from pyspark.sql import functions as F
 
 from postlytics.operators import corpus
 from postlytics.plans import corpus as corpus_jobs, io
+from postlytics.session import checkpoint_root
 from postlytics.sources.csv_files import read_post_csv, write_post_csv
 from postlytics.sources.tables import read_table
 from tests.compare import assert_same
@@ -49,3 +52,11 @@ def test_reply_chunks_read_back(spark, sf001):
 def test_training_corpus_file_equals_rows(spark, sf001):
     prepared = corpus.prepare_corpus(read_table(spark, sf001, "search_hits"))
     assert rows(corpus_jobs.training_corpus(spark, sf001)) == rows(prepared)
+
+
+def test_a_cluster_needs_a_shared_scratch_folder():
+    cluster = Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "spark://host:7077"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        checkpoint_root(cluster)

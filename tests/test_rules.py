@@ -56,9 +56,9 @@ def test_sentence_rows(spark, lexicon):
         (0, "Awful, I hate it", -2), (1, " Good box", 1), (2, " ok", 0)]
 
 
-def test_large_lexicon_path_matches_literal(spark, lexicon):
-    big = load_lexicon(spark.createDataFrame(TEST_LEXICON, "word STRING, weight INT"), max_literal_words=3)
-    assert not big.is_literal
+def test_large_lexicon_scores_alike(spark, lexicon):
+    words = TEST_LEXICON + [(f"unused{'a' * (i % 7)}{i}", 2) for i in range(10_000)] + [TEST_LEXICON[0]]
+    big = load_lexicon(spark.createDataFrame(words, "word STRING, weight INT"))
     texts = ["Love it! Excellent! Poor box.", "Not good.", "", "Awful, I hate it. Good box.", "no bad news"]
     msgs = messages(spark, [post(str(i), t) for i, t in enumerate(texts)])
     a = {r.id: r.sentiment for r in enrich_posts(msgs, lexicon, ["id", "sentiment"]).collect()}

@@ -93,3 +93,12 @@ def test_thread_root_depth_law(spark, sf001):
     bad = joined.filter(F.col("c.depth") != F.col("p.depth") + 1).count()
     assert bad == 0
     assert roots.count() == parents.count()
+
+
+def test_live_reports_keep_running(spark, split_dir, tmp_path):
+    query = streams.live_region_reports(spark, split_dir, str(tmp_path), trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        assert query.isActive and streams.region_windows(spark, str(tmp_path)).count() > 0
+    finally:
+        query.stop()
