@@ -1,8 +1,8 @@
 """Text quality rules whose cutoffs are certified on labelled documents.
 
-Every text gets a few counts and, from them, a few measures of junk.  A measure may
-reject texts only above a cutoff for which the labelled good documents prove, by an exact
-binomial bound, that few good ones are lost.  Everything is plain Spark SQL.
+Every text gets a few counts and, from them, a few measures of junk, which one score
+joins.  The score may reject texts only above a cutoff for which the labelled good documents
+prove, by an exact binomial bound, that few good ones are lost.  Everything is plain Spark SQL.
 """
 
 from __future__ import annotations
@@ -16,15 +16,20 @@ WHITE_SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 MIN_WORDS = 50
-#: Share of good documents that all measures together may reject, and the chance that a cutoff breaks its part of it.
+#: Share of good documents that may be rejected above a cutoff, and the chance that any cutoff breaks this.
 RISK = 0.02
 ERROR = 0.05
-#: Cutoffs tried for each measure, all of them shares from 0 to 1.
-CUTOFFS = tuple(round(0.04 * i, 2) for i in range(1, 20))
+#: Shares that ordinary prose seldom reaches, fixed beforehand; a text's junk score is the highest multiple of them.
+USUAL = {"symbols": 0.05, "capitals": 0.1, "lines": 0.5, "repeats": 0.5}
+#: A share up to this is never a sign of junk.
+LEAST = 0.04
+#: Cutoffs tried for the junk score, from one that no text exceeds down to the lowest score above 0.
+CUTOFFS = tuple(round(20 * 0.9 ** i, 3) for i in range(53))
 #: Documents are judged within their own length class: up to so many words.
 LENGTHS = (200, 1_000)
 
-Cutoffs = dict[tuple[int, str], float]
+#: The cutoff of each length class.
+Cutoffs = dict[int, float]
 
 
 def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -90,6 +95,11 @@ def measures(counts: Column) -> dict[str, Column]:
             "lines": share("n_dup_lines", "n_lines"), "repeats": share("n_repeat_words", "n_words")}
 
 
+def junk_score(counts: Column) -> Column:
+    """The measure that is highest for its kind, as a multiple of its usual share; 0 where none is a sign of junk."""
+    return F.greatest(*[F.when(value > LEAST, value / USUAL[name]).otherwise(0.0) for name, value in measures(counts).items()])
+
+
 def length_class(counts: Column) -> Column:
     return sum((F.when(counts["n_words"] > n, 1).otherwise(0) for n in LENGTHS), F.lit(0))
 
@@ -108,28 +118,33 @@ def lower_tail(n: Column, k: Column, p: float) -> Column:
 
 def certify_cutoffs(counted: DataFrame, good: Column, counts: str = "counts", risk: float = RISK, error: float = ERROR,
                     cutoffs: tuple[float, ...] = CUTOFFS) -> Cutoffs:
-    """The lowest certified cutoff for each length class and measure, from labelled documents.
-
-    A cutoff is certified when, if it did reject ``risk / measures`` of the good documents, so few
-    rejections among the labelled ones would have a chance below ``error / tests`` (Bonferroni over
-    all classes, measures and cutoffs).  Where nothing is certified, the measure rejects nothing.
-    Only documents that pass the base rules count.
+    """The lowest certified cutoff of the junk score for each length class, from labelled documents.
+
+    A cutoff is certified when, if it did reject ``risk`` of the good documents, so few rejections
+    among the labelled ones would have a chance below ``error / tests``, with a test for each class and
+    one for all together.  Cutoffs are tried from the loosest down to the first failure, so their number
+    costs nothing.  About 220 good documents suffice.  A class with fewer gets the cutoff certified on all
+    classes together: it loses few of all good documents, which proves nothing for that class alone.
+    Where all together are too few, only the base rules reject.  Only documents that pass them count.
     """
-    by_name = measures(F.col(counts))
-    tests = (len(LENGTHS) + 1) * len(by_name) * len(cutoffs)
-    tried = F.array(*[F.struct(F.lit(name).alias("measure"), F.lit(c).alias("cutoff"), (value > c).cast("long").alias("lost"))
-                      for name, value in by_name.items() for c in cutoffs])
-    found = (counted.where(good & ~base_failed(F.col(counts)))
-             .select(length_class(F.col(counts)).alias("length"), F.inline(tried))
-             .groupBy("length", "measure", "cutoff").agg(F.count("*").alias("n"), F.sum("lost").alias("k"))
-             .where(lower_tail(F.col("n"), F.col("k"), risk / len(by_name)) <= error / tests)
-             .groupBy("length", "measure").agg(F.min("cutoff").alias("cutoff")))
-    return {(r["length"], r["measure"]): r["cutoff"] for r in found.collect()}  # a row per class and measure at most
+    together = len(LENGTHS) + 1
+    scored = counted.where(good & ~base_failed(F.col(counts))).select(
+        length_class(F.col(counts)).alias("length"), F.explode(F.array(junk_score(F.col(counts)))).alias("score"))
+    # more good documents are lost with every lower cutoff, so the lowest that passes is the last before a failure
+    found = (scored.select(F.explode(F.array("length", F.lit(together))).alias("length"), "score")
+             .groupBy("length", "score").agg(F.count("*").alias("docs"))
+             .select("length", "docs", F.inline(F.array(*[F.struct(F.lit(c).alias("cutoff"), (F.col("score") > c).cast("long").alias("lost"))
+                                                          for c in cutoffs])))
+             .groupBy("length", "cutoff").agg(F.sum("docs").alias("n"), F.sum(F.col("docs") * F.col("lost")).alias("k"))
+             .where(lower_tail(F.col("n"), F.col("k"), risk) <= error / (together + 1))
+             .groupBy("length").agg(F.min("cutoff").alias("cutoff")))
+    certified = {r["length"]: r["cutoff"] for r in found.collect()}  # a row per class at most, and one for all
+    return {n: certified.get(n, certified[together]) for n in range(together)} if together in certified else {}
 
 
 def accepted(counts: Column, cutoffs: Cutoffs) -> Column:
-    """True for texts that pass the base rules and every certified cutoff of their length class."""
+    """True for texts that pass the base rules and the cutoff of their length class."""
     rejected = base_failed(counts)
-    for (length, name), cutoff in sorted(cutoffs.items()):
-        rejected |= (length_class(counts) == length) & (measures(counts)[name] > cutoff)
+    for length, cutoff in sorted(cutoffs.items()):
+        rejected |= (length_class(counts) == length) & (junk_score(counts) > cutoff)
     return ~rejected

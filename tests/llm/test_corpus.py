@@ -104,6 +104,16 @@ def test_counts_and_certified_cutoffs(docs, spark):
     assert certify_cutoffs(good.limit(50), F.lit(True)) == {}  # too few to prove anything
 
 
+def test_a_few_hundred_good_documents_certify_cutoffs_for_every_length(spark):
+    # made-up texts: prose of 100 and of 1,200 words, and the same with symbols between the words
+    short, long = BASE, " ".join(f"v{i}" for i in range(1_200))
+    texts = [short] * 260 + [long] * 20
+    good = spark.createDataFrame([(t,) for t in texts], "text string").select(text_counts(F.col("text")).alias("counts"))
+    cutoffs = certify_cutoffs(good, F.lit(True))
+    judged = spark.createDataFrame([(short,), (short.replace(" ", " % "),), (long,), (long.replace(" ", " % "),)], "text string")
+    assert [r[0] for r in judged.select(accepted(text_counts(F.col("text")), cutoffs)).collect()] == [True, False, True, False]
+
+
 def test_similar_documents(docs, empty):
     sets = []
     for t in TEXTS:
