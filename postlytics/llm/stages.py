@@ -42,10 +42,11 @@ def new_lines(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataF
 
 
 def one_of_each(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of near copies."""
+    """Keep one document, that with the smallest id, of each group of near copies; those without an id all stay."""
     checkpoint_root(spark)
     keep = link_similar(documents).where("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(keep, "doc_id", "left_semi").select(documents.columns)
+    named = documents.join(keep, "doc_id", "left_semi").select(documents.columns)
+    return named.unionByName(documents.where("doc_id IS NULL"))
 
 
 def packed(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:

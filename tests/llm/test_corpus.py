@@ -20,6 +20,7 @@ from postlytics.llm.quality import accepted, certify_cutoffs, lower_tail, text_c
 from postlytics.llm.queries import cut_pieces
 from postlytics.llm.sharding import assign_shards
 from postlytics.llm.similar import link_similar
+from postlytics.llm.stages import one_of_each
 from postlytics.llm.tokens import decode_ids, default_tokenizer, encode_text
 from postlytics.llm.toxicity import learn_toxicity, score_toxicity
 from postlytics.llm.warc import http_payload, read_archive, write_archive
@@ -130,6 +131,12 @@ def test_similar_documents(docs, empty):
     assert link_similar(empty).count() == 0
 
 
+def test_documents_without_an_id_outlast_the_search_for_near_copies(spark, tmp_path):
+    rows = [(1, BASE), (2, BASE), (None, "one two"), (None, " ".join(WORDS[200:]))]
+    left = one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path)).collect()
+    assert sorted(map(tuple, left), key=str) == sorted([rows[0], *rows[2:]], key=str)
+
+
 def test_packing_fills_sequences_without_gaps(docs):
     patterns = plan_patterns({1500: 3, 548: 2, 1024: 5, 10: 7, 2048: 1})
     assert all(sum(p) <= 2048 for p, _ in patterns)
