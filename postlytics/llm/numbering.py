@@ -36,3 +36,14 @@ def running_total(rows: DataFrame, keys: list[str], value: Column, spread: list[
 def number_rows(rows: DataFrame, keys: list[str], spread: list[str], name: str = "number", parts: int = PARTS) -> DataFrame:
     """Number the rows within ``keys`` from 0 without gaps."""
     return running_total(rows, keys, F.lit(1), spread, name, parts).withColumn(name, F.col(name) - 1)
+
+
+def number_sorted(rows: DataFrame, order: list[str], name: str = "number") -> DataFrame:
+    """Number all rows from 1 in the order of ``order``: sorted in ranges, and only the sizes of the ranges are summed in one place."""
+    placed = rows.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright("_at", 33)  # the id holds the partition above 33 bits of row number
+    sizes = placed.groupBy(part.alias("_part")).count()
+    before = F.sum("count").over(Window.orderBy("_part")) - F.col("count")
+    sizes = sizes.select("_part", before.alias("_before"))
+    return (placed.join(F.broadcast(sizes), part == F.col("_part"))  # one row per partition
+            .withColumn(name, F.col("_before") + F.col("_at").bitwiseAND((1 << 33) - 1) + 1).drop("_at", "_part", "_before"))

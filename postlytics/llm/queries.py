@@ -10,6 +10,7 @@ from postlytics.llm.language import detect_language, learn_languages
 from postlytics.llm.lines import drop_repeated_lines
 from postlytics.llm.packing import CAPACITY, pack
 from postlytics.llm.quality import accepted, base_failed, certify_cutoffs, text_counts
+from postlytics.llm.resampling import resample
 from postlytics.llm.sharding import assign_shards
 from postlytics.llm.similar import link_similar
 from postlytics.llm.tokens import decode_ids, encode_text
@@ -127,3 +128,9 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents that share at least 80 % of their 5-word shingles."""
     return link_similar(_documents(spark, data_dir))
+
+
+def draw_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw the 5 % of documents whose wording comes closest to the benchmark texts."""
+    drawn = resample(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
