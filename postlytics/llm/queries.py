@@ -9,6 +9,7 @@ from postlytics.llm.copies import find_copies
 from postlytics.llm.language import detect_language, learn_languages
 from postlytics.llm.lines import drop_repeated_lines
 from postlytics.llm.packing import CAPACITY, pack
+from postlytics.llm.passages import drop_repeated_passages
 from postlytics.llm.quality import accepted, base_failed, certify_cutoffs, text_counts
 from postlytics.llm.resampling import resample
 from postlytics.llm.sharding import assign_shards
@@ -134,3 +135,9 @@ def draw_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw the 5 % of documents whose wording comes closest to the benchmark texts."""
     drawn = resample(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
     return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def clean_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove passages of 50 bytes and more that documents with smaller ids already hold."""
+    kept = drop_repeated_passages(_documents(spark, data_dir))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
