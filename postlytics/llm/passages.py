@@ -62,11 +62,19 @@ def cut_pieces(data: np.ndarray, offsets: np.ndarray, order: int = 0, size: int
     other[offsets[:-1][fits]] = True
     start = np.flatnonzero(inside & other)
     stop = np.flatnonzero(inside & np.append(other[1:] | ~inside[1:], True))
-    count = stop - start + 1
-    parts = -(-count // width)
-    part = ranges(np.zeros(len(parts), np.int64), parts)
-    start, count = np.repeat(start, parts) + part * width, np.minimum(np.repeat(count, parts) - part * width, width)
-    return least[start], start, count
+    seed, start, count = _split(least[start], start, stop - start + 1, width)
+    return seed, start, count
+
+
+def _split(key: np.ndarray, start: np.ndarray, n: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut stretches ``start .. start + n - 1`` into parts of at most ``most``."""
+    parts = -(-n // most)
+    before = ranges(np.zeros(len(parts), np.int64), parts) * most
+    return np.repeat(key, parts), np.repeat(start, parts) + before, np.minimum(np.repeat(n, parts) - before, most)
+
+
+def _short(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> _SHORT).astype(np.int64)
 
 
 def _changes(*columns: np.ndarray) -> np.ndarray:
@@ -76,14 +84,20 @@ def _changes(*columns: np.ndarray) -> np.ndarray:
     return new
 
 
-_PIECE = "seed long, string long, doc long, start long, n long"
+#: Pieces cross the network by the million, so their columns are kept short: hashes of 48 bits, and one number for start and length.
+_PIECE = "seed long, string long, doc long, place long"
+_SHORT = np.uint64(16)
+_MOST = 63
+
 
+def _place(start: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """``start`` and the number of passages, up to 63, in one number."""
+    return start * 64 + n
 
-def _rows(*columns: np.ndarray, known: bool = False) -> pa.RecordBatch:
-    seed, string, doc, start, n = columns
-    return pa.RecordBatch.from_arrays(
-        [pa.array(seed.view(np.int64)), pa.nulls(len(seed), pa.int64()) if known else pa.array(string.view(np.int64)), pa.array(doc), pa.array(start), pa.array(n)],
-        names=["seed", "string", "doc", "start", "n"])
+
+def _rows(seed: np.ndarray, string: np.ndarray, doc: np.ndarray, place: np.ndarray, known: bool = False) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(seed), pa.nulls(len(seed), pa.int64()) if known else pa.array(string), pa.array(doc), pa.array(place)],
+                                      names=["seed", "string", "doc", "place"])
 
 
 def _find_pieces(size: int):
@@ -97,11 +111,13 @@ def _find_pieces(size: int):
         copy = rows[2] > rows[2][np.flatnonzero(new)][np.cumsum(new) - 1]
         yield _rows(*[x[~copy] for x in rows])
         if copy.any():
-            _, _, doc, start, n = (x[copy] for x in rows)
-            order = np.lexsort((start, doc))
-            doc, start, n = doc[order], start[order], n[order]
+            doc, place = rows[2][copy], rows[3][copy]
+            order = np.lexsort((place, doc))
+            doc, place = doc[order], place[order]
+            start, n = place >> 6, place & _MOST
             first = np.flatnonzero(_changes(doc, start - np.append(0, np.cumsum(n)[:-1])))  # neighbours become one
-            yield _rows(mix(doc[first].astype(np.uint64)), first, doc[first], start[first], np.add.reduceat(n, first), known=True)
+            doc, start, n = _split(doc[first], start[first], np.add.reduceat(n, first), _MOST)
+            yield _rows(_short(mix(doc.astype(np.uint64))), doc, doc, _place(start, n), known=True)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, total = [], 0
@@ -112,7 +128,8 @@ def _find_pieces(size: int):
                 part, own = data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]
                 seed, start, n = cut_pieces(part, own, 0, size)
                 text = np.searchsorted(own, start, side="right") - 1
-                held.append((seed, span_hashes(part, start, start + n + size - 1), docs[a + text], start - own[text] + shifts[a + text], n))
+                string = span_hashes(part, start, start + n + size - 1)
+                held.append((_short(seed), _short(string), docs[a + text], _place(start - own[text] + shifts[a + text], n)))
                 total += len(seed)
                 if total > HELD_PIECES:
                     yield from settle(held)
@@ -209,7 +226,8 @@ def _match_pieces(size: int):
     """Passages of the pieces that a smaller document holds; rows come sorted by seed."""
 
     def match(rows: pa.Table) -> pa.RecordBatch:
-        docs, start, n = (rows[c].to_numpy() for c in ("doc", "start", "n"))
+        docs, place = (rows[c].to_numpy() for c in ("doc", "place"))
+        start, n = place >> 6, place & _MOST
         data, offsets = text_buffer(rows["bytes"].combine_chunks())
         found = [np.zeros((0, 2), np.int64)]
         for step, (string, first) in enumerate(RunIndex(data, np.diff(offsets), docs, size).stream()):
@@ -249,32 +267,45 @@ def _deal_anew(order: int, size: int):
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            old, docs, starts = (batch[c].to_numpy() for c in ("seed", "doc", "start"))
+            old, docs, places = (batch[c].to_numpy() for c in ("seed", "doc", "place"))
             data, offsets = text_buffer(batch["bytes"])
             seed, start, n = cut_pieces(data, offsets, order, size)
-            piece = np.searchsorted(offsets, start, side="right") - 1
-            seed = mix(seed + mix(old[piece].view(np.uint64)))
-            ends = start + n + size - 1
+            piece, ends = np.searchsorted(offsets, start, side="right") - 1, start + n + size - 1
+            seed = mix(seed + mix(old[piece].astype(np.uint64)))
+            place = _place(start - offsets[piece] + (places[piece] >> 6), n)
             strings = [data[a:b].tobytes() for a, b in zip(start.tolist(), ends.tolist())]
-            yield pa.RecordBatch.from_arrays([*_rows(seed, span_hashes(data, start, ends), docs[piece], start - offsets[piece] + starts[piece], n).columns,
-                                              pa.array(strings, pa.binary())], names=["seed", "string", "doc", "start", "n", "bytes"])
+            yield pa.RecordBatch.from_arrays([*_rows(_short(seed), _short(span_hashes(data, start, ends)), docs[piece], place).columns,
+                                              pa.array(strings, pa.binary())], names=["seed", "string", "doc", "place", "bytes"])
 
     return deal
 
 
+def _crowded(pieces: DataFrame) -> DataFrame:
+    """Add whether very many pieces share the seed."""
+    seeds = pieces.groupBy("seed").count().where(F.col("count") > SEED_PIECES).select("seed", F.lit(True).alias("crowded")).checkpoint()
+    if seeds.isEmpty():
+        return pieces.withColumn("crowded", F.lit(False))
+    return pieces.join(seeds, "seed", "left").fillna(False, ["crowded"])
+
+
+def _stretches(pieces: DataFrame) -> DataFrame:
+    return pieces.selectExpr("doc", "shiftright(place, 6) AS start", f"place & {_MOST}L AS n")
+
+
 def _part_copies(pieces: DataFrame, size: int) -> DataFrame:
-    """Passages of ``pieces`` (with their ``bytes``) that a smaller document holds, as ``doc``, ``start``, ``n``."""
-    found = []
+    """Passages of ``pieces`` (with their ``bytes``) that a smaller document holds, as ``doc`` and the stretch ``start``, ``n``."""
+    columns = ["seed", "doc", "place", "bytes"]
+    ready, left, found = pieces.where("NOT crowded").select(columns), pieces.where("crowded"), []
     for order in range(1, 6):
-        crowded = pieces.groupBy("seed").count().where(F.col("count") > SEED_PIECES).select("seed").checkpoint()
-        if crowded.isEmpty():
+        if left.isEmpty():
             break
-        dealt = pieces.join(crowded, "seed", "left_semi").select(pieces.columns).mapInArrow(_deal_anew(order, size), f"{_PIECE}, bytes binary").checkpoint()
-        owner = dealt.groupBy("seed", "string").agg(F.min("doc").alias("owner"))
-        dealt = dealt.join(owner, ["seed", "string"])
-        found.append(dealt.where("doc > owner").select("doc", "start", "n"))
-        pieces = pieces.join(crowded, "seed", "left_anti").unionByName(dealt.where("doc = owner").drop("owner")).checkpoint()
-    matched = pieces.repartition("seed").sortWithinPartitions("seed").mapInArrow(_match_pieces(size), "doc long, start long, n long")
+        dealt = left.mapInArrow(_deal_anew(order, size), f"{_PIECE}, bytes binary").checkpoint()
+        dealt = dealt.join(dealt.groupBy("seed", "string").agg(F.min("doc").alias("owner")), ["seed", "string"])
+        found.append(_stretches(dealt.where("doc > owner")))
+        left = _crowded(dealt.where("doc = owner").select(columns)).checkpoint()
+        ready, left = ready.unionByName(left.where("NOT crowded").select(columns)), left.where("crowded")
+    ready = ready.unionByName(left.select(columns))
+    matched = ready.repartition("seed").sortWithinPartitions("seed").mapInArrow(_match_pieces(size), "doc long, start long, n long")
     for more in found:
         matched = matched.unionByName(more)
     return matched
@@ -330,17 +361,18 @@ def drop_repeated_passages(documents: DataFrame, size: int = PASSAGE_BYTES, text
     rows = documents.select(F.col(key).alias("_key"), F.coalesce(F.col(key), last).alias("doc"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("_data"))
     rows = _shifts(rows)
     pieces = rows.select("doc", "_data", "_shift").mapInArrow(_find_pieces(size), _PIECE)
-    sorted_out = pieces.repartition("seed").sortWithinPartitions("seed", "string", "doc").mapInArrow(_sort_out, _PIECE)
-    path = scratch_path(spark, "passages")
-    sorted_out.withColumn("seed", F.when(F.col("string").isNotNull(), F.col("seed"))).write.parquet(path)
-    sorted_out = spark.read.parquet(path)
+    stored = lambda table, path: (table.write.parquet(path), spark.read.parquet(path))[1]
+    sorted_out = stored(pieces.repartition("seed").sortWithinPartitions("seed", "string", "doc").mapInArrow(_sort_out, _PIECE)
+                        .withColumn("seed", F.when(F.col("string").isNotNull(), F.col("seed"))), scratch_path(spark, "passages"))
 
-    wanted = sorted_out.where("string IS NOT NULL").groupBy("doc").agg(F.collect_list(F.struct("seed", "string", "start", "n")).alias("_pieces"))
+    unsure = _crowded(sorted_out.where("string IS NOT NULL").select("seed", "doc", "place"))
+    wanted = unsure.groupBy("doc").agg(F.collect_list(F.struct("seed", "place", "crowded")).alias("_pieces"))
     cut = rows.select("doc", "_data", "_shift").join(wanted, "doc").select("doc", "_data", "_shift", F.explode("_pieces").alias("p"))
-    own = F.col("p.start") - F.col("_shift")
+    own = F.shiftright("p.place", 6) - F.col("_shift")
     cut = cut.where((own >= 0) & (own < F.length("_data"))).select(
-        "p.seed", "p.string", "doc", "p.start", "p.n", F.substring("_data", (own + 1).cast("int"), (F.col("p.n") + size - 1).cast("int")).alias("bytes")).checkpoint()
-    copies = sorted_out.where("string IS NULL").select("doc", "start", "n").unionByName(_part_copies(cut, size))
+        "p.*", "doc", F.substring("_data", (own + 1).cast("int"), (F.col("p.place").bitwiseAND(_MOST) + size - 1).cast("int")).alias("bytes"))
+    copies = _part_copies(stored(cut, scratch_path(spark, "passages")), size)
+    copies = copies.unionByName(_stretches(sorted_out.where("string IS NULL")))
     spans = copies.groupBy("doc").agg(F.collect_list(F.struct("start", "n")).alias("_spans"))
     removed = rows.join(spans, "doc", "left").select("_key", "_data", "_shift", "_spans").mapInArrow(
         _remove(size), f"_key {documents.schema[key].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept binary")
