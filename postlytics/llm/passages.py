@@ -174,6 +174,20 @@ def _sort_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _rows(*wait)
 
 
+def _ranked(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of ``key``, equal ones as they come, and the rank of each, the same for equal ones."""
+    bits = len(key).bit_length()
+    if int(key.max(initial=0)).bit_length() + bits < 64:  # sorting numbers beats sorting places
+        both = np.sort(key << bits | np.arange(len(key)))
+        order, key = both & ((1 << bits) - 1), both >> bits
+    else:
+        order = np.argsort(key, kind="stable")
+        key = key[order]
+    rank = np.empty(len(key), np.int64)
+    rank[order] = np.cumsum(_changes(key)) - 1
+    return order, rank
+
+
 class RunIndex:
     """A run-compressed Burrows-Wheeler transform of strings, each belonging to a document.
 
@@ -187,23 +201,27 @@ class RunIndex:
         text[ranges(ends - lengths, lengths)] = data.astype(np.int64) + 1
         own = np.repeat(np.arange(len(lengths)), lengths + 1)
         last, at = ends[own], np.arange(len(text))
-        rank, known, exact = text, 1, None
-        while True:  # ranks by the first 1, 2, 4, ... bytes; equal strings stay in their order
+        # ranks by the first few bytes, then by twice as many, and so on; equal strings stay in their order
+        used = np.bincount(text, minlength=1) > 0
+        letters, base = (np.cumsum(used) - 1)[text], int(used.sum())
+        known = min(size, max(1, 42 // base.bit_length()))
+        key, exact = letters, None
+        for i in range(1, known):
+            key = key * base + letters[np.minimum(at + i, last)]
+        order, rank = _ranked(key)
+        while known <= lengths.max(initial=0):
             if 2 * known > size and exact is None:
                 exact = (rank, rank[np.minimum(at + size - known, last)])
-            key = rank * (len(text) + 257) + rank[np.minimum(at + known, last)]
-            order = np.argsort(key, kind="stable")
-            new = _changes(key[order])
-            rank, known = np.empty(len(text), np.int64), 2 * known
-            rank[order] = np.cumsum(new) - 1
-            if known > lengths.max(initial=0):
-                break
+            order, rank = _ranked(rank * len(text) + rank[np.minimum(at + known, last)])
+            known *= 2
+        if exact is None:
+            exact = (rank, rank)
         letters = np.where(order > 0, text[order - 1], 0)
         context = _changes(exact[0][order], exact[1][order])
         self.start = np.flatnonzero(_changes(letters) | context)
         self.letter = letters[self.start]
         size_of = np.diff(np.append(self.start, len(text)))
-        by_letter = np.lexsort((self.start, self.letter))
+        by_letter = np.argsort(self.letter.astype(np.uint16), kind="stable")
         self.target = np.empty(len(self.start), np.int64)  # where the suffixes that begin with a run's letters stand
         self.target[by_letter] = np.cumsum(size_of[by_letter]) - size_of[by_letter]
         least = np.minimum.reduceat(docs[own][order], self.start)
@@ -220,6 +238,8 @@ class RunIndex:
             more = self.letter[run] > 0
             string, run, place = string[more], run[more], place[more]
             place = self.target[run] + place - self.start[run]
+            near = np.argsort(place)  # neighbours are looked up faster one after another
+            string, place = string[near], place[near]
 
 
 def _match_pieces(size: int):
