@@ -9,7 +9,7 @@ report needs.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,23 +41,44 @@ def accepted(p: Column | None = None) -> Column:
     return _non_empty(p["id_str"]) & p["text"].isNotNull() & _non_empty(p["user"]["id_str"])
 
 
+def _strictly(payload: Column, test: Callable[[Column], Column]) -> Column:
+    """Whether ``payload`` is one JSON document that passes ``test``; parsed once.
+
+    Spark's JSON readers also take single quotes and ignore what follows the document.  Inside
+    brackets both are errors, or make a second element.
+    """
+    document = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
+    alone = lambda v: F.try_variant_get(v, "$[1]", "variant").isNull()
+    return F.coalesce(F.exists(F.array(document), lambda v: v.isNotNull() & alone(v) & test(v)), F.lit(False))
+
+
+def is_object(payload: Column) -> Column:
+    return F.json_object_keys(payload).isNotNull() & _strictly(payload, lambda v: F.lit(True))
+
+
+def has_text(payload: Column) -> Column:
+    """Whether ``payload`` is a JSON object whose ``text`` is a string."""
+    return _strictly(payload, lambda v: F.schema_of_variant(F.try_variant_get(v, "$[0].text", "variant")) == "STRING")
+
+
 def reject_reason(payload: Column | None = None, p: Column | None = None) -> Column:
     """The first reason a message cannot become a post; null for a post."""
     p = F.col("p") if p is None else p
     payload = F.col("payload") if payload is None else payload
+    notice = F.arrays_overlap(F.json_object_keys(payload), F.array(F.lit("limit"), F.lit("delete")))
     return (
         F.when(payload.isNull() | payload.rlike(r"^\s*$"), F.lit("empty"))
-        .when(F.json_object_keys(payload).isNull(), F.lit("bad_json"))
-        .when(~_non_empty(p["id_str"]) & (p["limit"].isNotNull() | p["delete"].isNotNull()), F.lit("notice"))
+        .when(~is_object(payload), F.lit("bad_json"))
+        .when(~_non_empty(p["id_str"]) & notice, F.lit("notice"))
         .when(~_non_empty(p["id_str"]), F.lit("missing_id"))
-        .when(p["text"].isNull(), F.lit("missing_text"))
+        .when(~has_text(payload), F.lit("missing_text"))
         .when(~_non_empty(p["user"]["id_str"]), F.lit("missing_user"))
     )
 
 
 def parse_created_at(value: Column) -> Column:
-    """Timestamp of a feed time string; null when it does not parse."""
-    without_day = F.regexp_extract(value, r"^[A-Za-z]{3} (.+)$", 1)
+    """Timestamp of a feed time string, which is always in UTC; null when it does not parse."""
+    without_day = F.regexp_extract(value, r"^[A-Za-z]{3} (.+ \+0000 \d+)$", 1)
     return F.try_to_timestamp(without_day, F.lit(CREATED_AT_FORMAT))
 
 
@@ -65,11 +86,11 @@ def decode_posts(messages: DataFrame, paths=None) -> DataFrame:
     """The messages that are posts, with ``p`` as in ``decode``.
 
     A filter on ``p`` would be pushed below the parse, which Spark then repeats for
-    each condition; filtering a one-element array parses every payload once.  The keys are
-    read first, as ``reject_reason`` does, since a parse may take a payload that was cut off.
+    each condition; filtering a one-element array parses every payload once.  A strict look at the
+    document comes first, as in ``reject_reason``.
     """
     parsed = F.from_json(F.col("payload"), payload_schema(paths))
-    whole = messages.where(F.json_object_keys("payload").isNotNull())
+    whole = messages.where(has_text(F.col("payload")))
     return whole.select("*", F.explode(F.filter(F.array(parsed), accepted)).alias("p"))
 
 
@@ -147,14 +168,16 @@ def parse_posts(messages: DataFrame, columns: Sequence[str] = PARSED_COLUMNS,
     return first_arrival(rows, "id", columns)
 
 
-def quarantine(messages: DataFrame) -> DataFrame:
-    """Every distinct message that cannot become a post, with the reason.
+def rejected_messages(messages: DataFrame) -> DataFrame:
+    """Messages that cannot become a post, with the reason; copies of a message are all listed.
 
     A message whose post id is accepted is never a reject, so a resent copy of
     a good post is not listed.
     """
-    flagged = decode(messages, paths=["limit", "delete"]).withColumn("reason", reject_reason())
-    rejects = flagged.filter(F.col("reason").isNotNull()).select(
-        "topic", "part_no", "msg_offset", "msg_ts", "reason", "payload")
-    # Rejects are a small share of the stream: filter first, then remove copies.
-    return rejects.dropDuplicates(MESSAGE_KEY)
+    flagged = decode(messages, paths=[]).withColumn("reason", reject_reason())
+    return flagged.filter(F.col("reason").isNotNull()).select("topic", "part_no", "msg_offset", "msg_ts", "reason", "payload")
+
+
+def quarantine(messages: DataFrame) -> DataFrame:
+    """``rejected_messages``, each message once; they are few, so copies are removed last."""
+    return rejected_messages(messages).dropDuplicates(MESSAGE_KEY)

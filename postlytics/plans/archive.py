@@ -70,13 +70,16 @@ def archive_history(spark: SparkSession, data_dir: str, archive_dir: str | None
 
 
 def timeline_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Posts of watched accounts from the timelines, as id,text CSV read back."""
+    """Posts that watched accounts wrote, from all fetched timelines, as id,text CSV read back.
+
+    An account matches the author's current screen name, whatever name or user was asked for.
+    """
     accounts = watch_list(read_table(spark, data_dir, "watch_terms"), "account").select(
         F.lower("term").alias("account")).distinct()
-    rows = _timeline(spark, data_dir).withColumn("account", F.lower("screen_name"))
-    picked = rows.join(accounts, "account", "left_semi")
-    first = first_arrival(picked, "id", ["id", "text"], archive.FETCH_ORDER)
-    export = drop_retweets_by_prefix(first)
+    fetched = [read_table(spark, data_dir, name).select(*archive.FETCH_ORDER, "payload") for name in ("account_timelines", "timeline_posts")]
+    rows = archive.timeline_rows(fetched[0].unionByName(fetched[1]).withColumn("requested_uid", F.lit(None).cast("bigint")))
+    picked = drop_retweets_by_prefix(rows.withColumn("account", F.lower("screen_name")).join(accounts, "account", "left_semi"))
+    export = first_arrival(picked, "id", ["id", "text"], archive.FETCH_ORDER)
     path = scratch_path(spark, "timeline-export")
     write_post_csv(export, path, header=True, mode="overwrite")
     return read_post_csv(spark, path, header=True)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,12 +71,12 @@ def normalize_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.translate("source", '"', "'").alias("source"))
 
 
-def activity_lines(english_posts: DataFrame) -> DataFrame:
-    """'yyyy-MM-dd HH:mm:ss,screen_name,"json text"' for each post (UTC time)."""
+def activity_lines(english_posts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """'yyyy-MM-dd HH:mm:ss,screen_name,"json text"' for each post (UTC time), beside its id and the columns to ``keep``."""
     text = json_string_literal(F.translate("text", '"', "'"))
     line = F.concat(utc_text("msg_ts"), F.lit(","),
                     F.coalesce(F.col("screen_name"), F.lit("")), F.lit(","), text)
-    return english_posts.select("id", line.alias("line"))
+    return english_posts.select("id", line.alias("line"), *keep)
 
 
 def format_activity_line(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 options: dict[str, str] | None = None) -> DataFrame:
     """Read a table folder as a file stream.
 
     A file stream needs a directory, so the data folder is watched with a glob
@@ -24,7 +24,5 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     """
     pattern = f"{name}*.parquet"
     schema = spark.read.option("pathGlobFilter", pattern).parquet(data_dir).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = spark.readStream.schema(schema).options(**(options or {})).option("pathGlobFilter", pattern)
     return reader.parquet(data_dir)
