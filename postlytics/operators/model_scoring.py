@@ -28,7 +28,9 @@ def model_labels(load_model: Callable[[], SentenceModel]):
     def label(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = load_model()
         for batch in batches:
-            yield batch.map(lambda arr: [int(x) for x in model(list(arr))] if arr is not None else [])
+            texts = [list(x) if x is not None else [] for x in batch]
+            labels = iter(model([s for t in texts for s in t]))  # one call for the whole batch
+            yield pd.Series([[int(next(labels)) for _ in t] for t in texts])
 
     return label
 

@@ -43,3 +43,10 @@ def token_matches(posts: DataFrame, terms: DataFrame, id_col: str = "id",
     exploded = posts.select(F.col(id_col).alias("_id"),
                             F.explode(F.array_distinct(tokens(F.col(text_col)))).alias("term"))
     return exploded.join(terms, "term").select(F.col("_id").alias(id_col), "term")
+
+
+def mentions_any(posts: DataFrame, terms: DataFrame, id_col: str = "id", text_col: str = "text") -> DataFrame:
+    """The posts that contain any term, each once, with all their columns; they are read only once."""
+    exploded = posts.withColumn("_term", F.explode(F.array_distinct(tokens(F.col(text_col)))))
+    matched = exploded.join(terms.select(F.col("term").alias("_term")), "_term", "left_semi")
+    return matched.dropDuplicates([id_col]).drop("_term")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlytics.functions.text import tokens
+from postlytics.functions.times import utc_hour
+from postlytics.operators.numbering import number_in_order
 from postlytics.operators.parse import SEQ_COLUMNS
 
 
@@ -25,14 +27,12 @@ def mentioning_replies(replies: DataFrame, authors: DataFrame) -> DataFrame:
 def chunk_replies(replies: DataFrame, n: int, root_col: str = "reply_to_id") -> DataFrame:
     """Number replies per root in arrival order (rn from 1); chunk = (rn - 1) div n.
 
-    Numbering needs every reply of a root in one ordered partition; the rows
-    carried are narrow (ids and arrival order), so even a root holding a
-    third of all replies is a sort of small records, which Spark spills.
+    The replies of each hour are numbered on their own and the hours' counts are added up,
+    so a root that draws a third of all replies is spread over many tasks.
     """
-    w = Window.partitionBy(root_col).orderBy(*[F.col(c) for c in SEQ_COLUMNS], F.col("id"))
-    rn = F.row_number().over(w).cast("bigint")
-    return (replies.withColumn("rn", rn)
-            .withColumn("chunk", F.floor((F.col("rn") - 1) / F.lit(n)).cast("bigint")))
+    order = [F.col(c) for c in (*SEQ_COLUMNS, "id")]
+    numbered = number_in_order(replies, [root_col], order, utc_hour("msg_ts"), "rn")
+    return numbered.withColumn("chunk", F.floor((F.col("rn") - 1) / F.lit(n)).cast("bigint"))
 
 
 def resolve_roots(edges: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def resolve_roots(edges: DataFrame) -> DataFrame:
     all posts could need lies on or behind a cycle and gets null root and depth.
     """
     state = edges.select("id", F.col("parent").alias("anc"),
-                         F.when(F.col("parent").isNotNull(), F.lit(1)).otherwise(F.lit(0)).alias("depth"))
+                         F.when(F.col("parent").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("depth"))
     total = edges.count()
     rounds = max(1, total.bit_length() + 1)
     for _ in range(rounds):

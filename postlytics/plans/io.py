@@ -114,7 +114,7 @@ def thread_capture(spark: SparkSession, data_dir: str, n: int = 100) -> DataFram
     """
     root = scratch_path(spark, "threads")
     _write_roots(spark, data_dir, f"{root}/roots")
-    chunks = thread_capture_chunks(spark, data_dir, n, extra=["raw"])
+    chunks = thread_capture_chunks(spark, data_dir, n).select("root_id", "chunk", "rn", "id").join(posts(spark, data_dir, ["id", "raw"]), "id")
     _write_chunks(chunks, f"{root}/replies", "root_id")
     back = _read_chunks(spark, f"{root}/replies")
     grouped = back.groupBy(F.col("reply_to_id").alias("root_id"), "chunk").agg(

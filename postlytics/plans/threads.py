@@ -19,9 +19,9 @@ def _roots(spark: SparkSession, data_dir: str) -> DataFrame:
     return watch_list(read_table(spark, data_dir, "watch_terms"), "root")
 
 
-def _captured(spark: SparkSession, data_dir: str, extra: list[str] = ()) -> DataFrame:
+def _captured(spark: SparkSession, data_dir: str) -> DataFrame:
     """English replies to roots that mention the root's author."""
-    base = posts(spark, data_dir, THREAD_COLUMNS + list(extra))
+    base = posts(spark, data_dir, THREAD_COLUMNS)
     roots = _roots(spark, data_dir)
     replies = selection.direct_replies(base, roots)
     return threads.mentioning_replies(replies, threads.root_authors(base, roots))
@@ -39,10 +39,9 @@ def chunk_replies(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame
     return threads.chunk_replies(replies, n).select("reply_to_id", "id", "rn", "chunk")
 
 
-def thread_capture_chunks(spark: SparkSession, data_dir: str, n: int = 100,
-                          extra: list[str] = ()) -> DataFrame:
+def thread_capture_chunks(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """Captured replies with their arrival number and chunk per root."""
-    return threads.chunk_replies(_captured(spark, data_dir, extra), n)
+    return threads.chunk_replies(_captured(spark, data_dir), n)
 
 
 def thread_roots(spark: SparkSession, data_dir: str) -> DataFrame:

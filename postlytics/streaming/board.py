@@ -23,7 +23,7 @@ def stream_report_lines(spark: SparkSession, reports_dir: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """(batch_id, line_no, line) for every line of every report file, as a stream."""
     reader = (spark.readStream.format("text").option("wholetext", "true")
-              .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv"))
+              .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.{csv,txt}"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     files = reader.load(reports_dir).select(F.col("_metadata.file_path").alias("file_path"), "value")
