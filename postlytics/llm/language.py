@@ -57,7 +57,7 @@ def _join(parts: list[tuple[str, str]]) -> Dictionaries:
     return tuple((name, "\n".join(found).encode()) for name, found in sorted(texts.items()))
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=2)
 def _compressors(dictionaries: Dictionaries) -> list[tuple[str, zstandard.ZstdCompressor]]:
     made = []
     for name, content in dictionaries:
@@ -87,8 +87,7 @@ def detect_language(text: Column, dictionaries: Dictionaries, min_margin: float
     @F.arrow_udf("struct<lang: string, score: double>")
     def smallest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in batches:
-            found = [(UNKNOWN, 0.0) if t is None or not dictionaries else classify(t, dictionaries)
-                     for t in column.to_pylist()]
+            found = [(UNKNOWN, 0.0) if not t.is_valid or not dictionaries else classify(t.as_py(), dictionaries) for t in column]
             yield pa.StructArray.from_arrays(
                 [pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())],
                 names=["lang", "score"])

@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -108,12 +109,15 @@ def _shingles(rows: DataFrame, share: float) -> DataFrame:
 
 
 def _bitmaps(hashes: np.ndarray, n: np.ndarray) -> list[bytes]:
-    """A bitmap of each set, of 2,048 bits times two to the power of its band."""
-    out, ends = [], np.cumsum(n)
+    """A bitmap of each set, of 2,048 bits times two to the power of its band.
+
+    Few bits are set, so it is compressed: every bucket of a set gets a copy of it over the network.
+    """
+    out, ends, squeeze = [], np.cumsum(n), zstandard.ZstdCompressor(level=3, write_checksum=False).compress
     for end, size, band in zip(ends.tolist(), n.tolist(), np.maximum(np.frexp(n)[1] - 7, 0).tolist()):
         bits = np.zeros(2048 << band, np.uint8)
         bits[(hashes[end - size:end] & np.uint64((2048 << band) - 1)).astype(np.int64)] = 1
-        out.append(np.packbits(bits).tobytes())
+        out.append(squeeze(np.packbits(bits).tobytes()))
     return out
 
 
@@ -212,12 +216,12 @@ def _walk(every: bool):
 
 def _pairs(rows: pa.Table, at: np.ndarray, every: bool) -> pa.RecordBatch:
     ids, roots, sizes = (rows[c].to_numpy() for c in ("id", "root", "n"))
-    bands, signatures, found = rows["band"].to_numpy(), rows["bits"].to_pylist(), set()
+    bands, signatures, found, unpack = rows["band"].to_numpy(), rows["bits"], set(), zstandard.ZstdDecompressor().decompress
     for start, end in zip(at[:-1].tolist(), at[1:].tolist()):
         if end - start > 1:
             width = 256 << int(bands[start])
             # a set of the next band has twice the bits; its halves are laid over each other
-            bits = np.stack([np.bitwise_or.reduce(np.frombuffer(s, np.uint8).reshape(-1, width), 0) for s in signatures[start:end]])
+            bits = np.stack([np.bitwise_or.reduce(np.frombuffer(unpack(s.as_py()), np.uint8).reshape(-1, width), 0) for s in signatures[start:end]])
             part = slice(start, end)
             found.update(_propose(ids[part], roots[part], bits.view(np.uint64), sizes[part], every))
     return pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], names=["a", "b"])

@@ -79,9 +79,10 @@ class WordTable:
         self._bpe = tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ordinary, special_tokens={})._core_bpe
         self._kind = np.zeros(0x110000, np.uint8)
         self._learn_kinds(np.arange(128))
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Drop the words seen so far, so that an idle worker holds no memory for them."""
         self._keys = np.zeros(0, np.uint64)
         self._at = self._len = np.zeros(0, np.int64)
         self._ids = np.zeros(0, np.uint32)
@@ -160,7 +161,7 @@ class WordTable:
         """The place of each word in the table; words that it lacks are encoded and added."""
         distinct, first, place = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
         if len(self._keys) + len(distinct) > TABLE_WORDS:
-            self._forget()
+            self.forget()
         at = np.searchsorted(self._keys, distinct)
         new = np.ones(len(distinct), bool)
         inside = at < len(self._keys)
@@ -209,12 +210,16 @@ def encode_text(text: Column | str, tokenizer: str | None = None) -> Column:
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        table = word_table(path)
         for texts in batches:
             done = []
-            for ids, counts in word_table(path).encode(texts):
+            for ids, counts in table.encode(texts):
                 offsets = np.concatenate([[0], np.cumsum(counts) * 4]).astype(np.int32)
                 done.append(pa.BinaryArray.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(ids.astype("<u4"))]))
             yield pa.concat_arrays(done) if done else pa.array([], pa.binary())
+        done = texts = None
+        table.forget()
+        pa.default_memory_pool().release_unused()
 
     return encode(text)
 
