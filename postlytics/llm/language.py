@@ -35,19 +35,22 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
                     sample_docs: int = SAMPLE_DOCS, sample_chars: int = SAMPLE_CHARS) -> Dictionaries:
     """One dictionary per language, from at most ``sample_docs`` documents of each.
 
-    Rows without text or language teach nothing.  The documents are those with the smallest
+    Rows without text or language teach nothing.  Texts of more than 100 characters come first, since they teach more;
+    a language that has too few of them is learnt from short ones too.  Among these, the documents are those with the smallest
     hashes of ``key``, so the choice depends on neither order nor partitioning.  Labels may be wrong:
-    each half of the sample judges the other, and documents that look like another language are left out.
+    each half of the sample judges the other, and documents that look like another language are left out, unless
+    none would be left of theirs.
     """
-    rank = F.row_number().over(Window.partitionBy("_lang").orderBy("_hash", "_part"))
-    sample = (labelled.where(F.col(lang).isNotNull() & (F.length(text) > 100))
-              .select(F.col(lang).alias("_lang"), F.xxhash64(key).alias("_hash"),
+    rank = F.row_number().over(Window.partitionBy("_lang").orderBy("_short", "_hash", "_part"))
+    sample = (labelled.where(F.col(lang).isNotNull() & (F.length(text) > 0))
+              .select(F.col(lang).alias("_lang"), (F.length(text) <= 100).alias("_short"), F.xxhash64(key).alias("_hash"),
                       F.substring(text, 1, sample_chars).alias("_part"))
               .withColumn("_rank", rank).where(F.col("_rank") <= sample_docs))
     rows = sorted((r["_lang"], r["_rank"], r["_part"]) for r in sample.collect())
     halves = [[(name, part) for name, rank, part in rows if rank % 2 == half] for half in (0, 1)]
     agreed = [x for own, other in (halves, halves[::-1]) for x in own if not other or classify(x[1], _join(other))[0] == x[0]]
-    return _join(agreed if {x[0] for x in agreed} == {x[0] for x in rows} else [(x[0], x[2]) for x in rows])
+    known = {x[0] for x in agreed}
+    return _join(agreed + [(name, part) for name, _, part in rows if name not in known])
 
 
 def _join(parts: list[tuple[str, str]]) -> Dictionaries:

@@ -202,3 +202,12 @@ def test_language_and_toxicity_on_held_out_documents(spark):
 def test_checksum_of_ids_covers_the_end_marker(spark):
     row = cut_pieces(spark.createDataFrame([(1, None)], "doc_id long, text string")).first()
     assert (row["length"], zlib.crc32(bytes(row["ids"]))) == (1, zlib.crc32(bytes(4)))
+
+
+def test_a_language_of_short_texts_only_is_learnt(spark):
+    # made-up languages; one has no text of more than 100 characters
+    rows = [(i, "long", " ".join(WORDS[i:i + 60])) for i in range(40)] + [(100 + i, "short", f"zu za zo {i % 7} ze zi") for i in range(40)]
+    learnt = learn_languages(spark.createDataFrame(rows, "doc_id long, lang string, text string"))
+    assert [name for name, _ in learnt] == ["long", "short"]
+    found = spark.createDataFrame([("zu za zo 3 ze zi zu za zo 5 ze zi zu za zo 6 ze zi",), (" ".join(WORDS[5:50]),)], "text string").select(detect_language(F.col("text"), learnt)["lang"])
+    assert [r[0] for r in found.collect()] == ["short", "long"]
