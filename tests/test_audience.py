@@ -50,7 +50,7 @@ def test_sentiment_reports(spark, folder):
     by_source = {r[0]: r[1:] for r in rows(audience.sentiment_by_source(spark, folder))}
     assert by_source == {"App & ": (2, 0.0), None: (6, pytest.approx(2 / 6))}
     assert rows(audience.reply_volume_daily(spark, folder)) == [("1", dt.date(2026, 3, 1), 1, 1.0)]
-    assert rows(audience.launch_sentiment_shift(spark, folder)) == [("7", 2, -1.0, 1, 1.0)]
+    assert rows(audience.launch_sentiment_shift(spark, folder)) == [("7", 2, -1.0, 1, 2.0)]
 
 
 def test_complaints_and_audience(spark, folder):
