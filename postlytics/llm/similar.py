@@ -6,14 +6,16 @@ Two documents link when their sets of 5-word shingles have a Jaccard similarity
 1. Documents with equal sets are one node.
 2. A node can only link if at least 80 % of its shingles stand in other nodes too.  Counting
    this over a fixed part of all shingles rules out most documents before any comparison.
-3. Linked nodes share one of their first shingles in hash order (prefix filtering), so nodes meet in buckets.
-4. In a bucket, nodes are the leaves of a signature tree.  Inner nodes hold the OR of the bitmaps
+3. Linked nodes share one of their first shingles, taken from the rarest to the most common (prefix filtering), so
+   each of these is a bucket where nodes meet.  Buckets with the same smallest node form one group, in which a node
+   stands once, so a pair that shares many shingles is not looked at many times.
+4. In a group, nodes are the leaves of a signature tree.  Inner nodes hold the OR of the bitmaps
    below and the range of sizes; two subtrees are compared further only if their bitmaps
    leave room for enough overlap.
 5. The pairs left are checked on the shingles themselves.
 
-Only components are asked for, so a bucket first proposes just enough pairs to connect its nodes.  A last pass
-proposes every pair that is still apart.
+Only components are asked for, so a group first proposes just enough pairs to connect its nodes.  Some turn out not to
+link, so this is done twice; a last pass proposes every pair that is still apart.
 """
 
 from __future__ import annotations
@@ -33,7 +35,9 @@ from postlytics.llm.components import components
 SHINGLE_WORDS = 5
 #: Part of all shingles that is counted to rule documents out.
 COUNTED = 0.3
-#: Nodes of a bucket that one task compares, and bytes of their bitmaps; larger buckets are split into blocks.
+#: Shingles are counted by the first bits of their hashes, to tell common ones; every task gets these 65,536 counts.
+CELL_BITS = 16
+#: Nodes of a group that one task compares, and bytes of their bitmaps; larger groups are split into blocks.
 BLOCK, BLOCK_BYTES = 4_096, 1 << 24
 #: Siblings under one inner node of a signature tree.
 FANOUT = 8
@@ -111,7 +115,7 @@ def _shingles(rows: DataFrame, share: float) -> DataFrame:
 def _bitmaps(hashes: np.ndarray, n: np.ndarray) -> list[bytes]:
     """A bitmap of each set, of 2,048 bits times two to the power of its band.
 
-    Few bits are set, so it is compressed: every bucket of a set gets a copy of it over the network.
+    Few bits are set, so it is compressed: every group of a set gets a copy of it over the network.
     """
     out, ends, squeeze = [], np.cumsum(n), zstandard.ZstdCompressor(level=3, write_checksum=False).compress
     for end, size, band in zip(ends.tolist(), n.tolist(), np.maximum(np.frexp(n)[1] - 7, 0).tolist()):
@@ -132,7 +136,7 @@ def _band(n: Column) -> Column:
 
 
 class SignatureTree:
-    """Bitmaps of the sets of one bucket, and above them the OR, the size range and the components of each group of siblings."""
+    """Bitmaps of the sets of one group, and above them the OR, the size range and the components of each group of siblings."""
 
     def __init__(self, bits: np.ndarray, sizes: np.ndarray, roots: np.ndarray):
         slack = sizes - np.bitwise_count(bits).sum(1, dtype=np.int64)  # shingles that share a bit with another
@@ -185,25 +189,25 @@ class SignatureTree:
 
 
 def _propose(ids: np.ndarray, roots: np.ndarray, bits: np.ndarray, sizes: np.ndarray, every: bool) -> list[tuple[int, int]]:
-    """Pairs of a bucket worth checking: every possible one between components, or just enough to join them all."""
+    """Pairs of a group worth checking: every possible one between components, or just enough to join them all."""
     order = np.lexsort((ids, sizes, roots) if every else (ids,))
     tree = SignatureTree(bits[order], sizes[order], roots[order])
     a, b = tree.pairs() if every else tree.spanning_pairs()
     return list(zip(ids[order[a]].tolist(), ids[order[b]].tolist()))
 
 
-_BUCKET = ["bucket", "band", "block"]
+_GROUP = ["leader", "band", "block"]
 
 
 def _walk(every: bool):
-    """Propose pairs bucket by bucket; a task's rows come sorted, so that each bucket's rows stand together."""
+    """Propose pairs group by group; a task's rows come sorted, so that each group's rows stand together."""
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: pa.Table | None = None
         for batch in batches:
             table = pa.Table.from_batches([batch])
             held = table if held is None else pa.concat_tables([held, table])
-            keys = np.stack([held[c].to_numpy() for c in _BUCKET], 1)
+            keys = np.stack([held[c].to_numpy() for c in _GROUP], 1)
             change = np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1
             if len(change):
                 yield _pairs(held.slice(0, change[-1]), np.append(0, change), every)
@@ -227,20 +231,44 @@ def _pairs(rows: pa.Table, at: np.ndarray, every: bool) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
 
+def _rarest(sets: DataFrame) -> DataFrame:
+    """``id``, ``band`` and ``bucket`` for the first shingles of each set, one of which it shares with any set it links to.
+
+    Any fixed order of all shingles would do.  With the most common last, a passage that many texts
+    share seldom becomes a bucket.
+    """
+    cell = F.shiftrightunsigned("hash", 64 - CELL_BITS).alias("cell")
+    crowds = np.zeros(1 << CELL_BITS, np.int64)
+    for at, rows in sets.select(F.explode("hashes").alias("hash")).groupBy(cell).count().collect():
+        crowds[at] = rows
+
+    def first(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for hashes, many in batches:
+            found = []
+            for own, size in zip(hashes, many.to_pylist()):
+                own = own.values.to_numpy()
+                found.append(own[np.argsort(crowds[own.view(np.uint64) >> np.uint64(64 - CELL_BITS)], kind="stable")[:size]])
+            yield pa.array(found, pa.list_(pa.int64()))
+
+    size = F.col("n") - _needed(F.col("n")) + 1
+    near = F.when((F.col("band") > 0) & (_band(_needed(F.col("n"))) < F.col("band")), F.array(F.col("band"), F.col("band") - 1)).otherwise(F.array("band"))
+    return (sets.select("id", near.alias("bands"), F.arrow_udf(first, "array<bigint>")("hashes", size).alias("buckets"))
+            .select("id", "bands", F.explode("buckets").alias("bucket")).select("id", "bucket", F.explode("bands").alias("band")))
+
+
 def _candidates(prefixes: DataFrame, sets: DataFrame, roots: DataFrame, every: bool) -> DataFrame:
-    """Distinct pairs (``a``, ``b``) that the buckets propose between nodes of different components."""
+    """Distinct pairs (``a``, ``b``) that the groups propose between nodes of different components."""
     rows = prefixes.join(roots, prefixes["id"] == roots["node"], "left").select("bucket", "band", "id", F.coalesce("root", "id").alias("root"))
-    members = [F.bit_xor(F.xxhash64(F.lit(seed), F.col("id"))) for seed in (1, 2)]
-    buckets = (rows.groupBy("bucket", "band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size"),
-                                                  members[0].alias("m1"), members[1].alias("m2"))
-               .where("low <> high").groupBy("band", "size", "m1", "m2").agg(F.min("bucket").alias("bucket")))  # one of those with equal members
-    rows = rows.join(buckets.select("bucket", "band", "size"), ["bucket", "band"])
+    leaders = (rows.groupBy("bucket", "band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min("id").alias("leader"))
+               .where("low <> high").select("bucket", "band", "leader"))
+    rows = rows.join(leaders, ["bucket", "band"]).select("leader", "band", "id", "root").distinct()
+    rows = rows.join(rows.groupBy("leader", "band").agg(F.count("*").alias("size")), ["leader", "band"])
     blocks = F.ceil(F.col("size") / F.least(F.lit(BLOCK), F.lit(BLOCK_BYTES) / (256 * F.pow(F.lit(2), F.col("band"))))).cast("int")
     own = F.pmod(F.hash("id"), blocks)
     # blocks meet in pairs: block i takes part in the comparisons i * blocks + j and j * blocks + i
     meets = F.transform(F.sequence(F.lit(0), blocks - 1), lambda j: F.least(own, j) * blocks + F.greatest(own, j))
     rows = rows.withColumn("block", F.explode(meets)).join(sets.select("id", "n", "bits"), "id")
-    return (rows.select("bucket", "band", "block", "id", "root", "n", "bits").repartition("bucket", "band", "block").sortWithinPartitions(*_BUCKET)
+    return (rows.select(*_GROUP, "id", "root", "n", "bits").repartition(*_GROUP).sortWithinPartitions(*_GROUP)
             .mapInArrow(_walk(every), "a bigint, b bigint").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
@@ -273,13 +301,11 @@ def link_similar(documents: DataFrame, text: str = "text", key: str = "doc_id")
     sets = (_shingles(rows.join(able, "_key", "left_semi"), 1).drop("_key")
             .where("n > 0").withColumn("band", _band(F.col("n"))).dropDuplicates(["id"]).checkpoint())
 
-    prefix = F.slice("hashes", 1, (F.col("n") - _needed(F.col("n")) + 1).cast("int"))
-    near = F.when((F.col("band") > 0) & (_band(_needed(F.col("n"))) < F.col("band")), F.array(F.col("band"), F.col("band") - 1)).otherwise(F.array("band"))
-    prefixes = sets.select("id", F.explode(prefix).alias("bucket"), near.alias("bands")).select("id", "bucket", F.explode("bands").alias("band"))
+    prefixes = _rarest(sets).checkpoint()
     spark = documents.sparkSession
     links = spark.createDataFrame([], "a bigint, b bigint")
     roots = spark.createDataFrame([], "node bigint, root bigint")
-    for every in (False, True):
+    for every in (False, False, True):
         found = _check(_candidates(prefixes, sets, roots, every), sets)
         links = links.unionByName(found).checkpoint()
         roots = components(links)

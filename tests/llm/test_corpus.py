@@ -19,7 +19,7 @@ from postlytics.llm.packing import pack, plan_patterns
 from postlytics.llm.quality import accepted, certify_cutoffs, lower_tail, text_counts
 from postlytics.llm.queries import cut_pieces
 from postlytics.llm.sharding import assign_shards
-from postlytics.llm.similar import link_similar
+from postlytics.llm.similar import _band, _candidates, _rarest, _shingles, link_similar
 from postlytics.llm.stages import one_of_each
 from postlytics.llm.tokens import decode_ids, default_tokenizer, encode_text
 from postlytics.llm.toxicity import learn_toxicity, score_toxicity
@@ -131,6 +131,18 @@ def test_similar_documents(docs, empty):
     assert link_similar(empty).count() == 0
 
 
+def test_pairs_to_check_grow_in_proportion_to_a_group_of_near_copies(spark):
+    none = spark.createDataFrame([], "node bigint, root bigint")
+    for many in (200, 800):
+        rows = []
+        for i in range(many):  # each copy has two words of its own
+            words = WORDS[:120]
+            words[i * 7 % 120], words[i * 11 % 120] = f"a{i}", f"b{i}"
+            rows.append((i, " ".join(words)))
+        sets = _shingles(spark.createDataFrame(rows, "_key long, _text string"), 1).withColumn("band", _band(F.col("n"))).checkpoint()
+        assert many / 2 < _candidates(_rarest(sets), sets, none, every=False).count() < 4 * many
+
+
 def test_documents_without_an_id_outlast_the_search_for_near_copies(spark, tmp_path):
     rows = [(1, BASE), (2, BASE), (None, "one two"), (None, " ".join(WORDS[200:]))]
     left = one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path)).collect()
