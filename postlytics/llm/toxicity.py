@@ -176,7 +176,7 @@ def _score(data: np.ndarray, offsets: np.ndarray, model: SentenceModel) -> np.nd
     known = at < len(model.words)
     known[known] = model.words[at[known]] == hashes[known]
     p = _sigmoid(np.bincount(sentence[known], model.weights[at[known]], minlength=len(starts)) + model.bias)
-    out[:, 0] = _noisy_or(p, text, n, model.leak)
+    out[:, 0] = np.where(np.diff(offsets) > 0, _noisy_or(p, text, n, model.leak), 0)
     order = np.lexsort((-starts, p, text))
     last = order[np.flatnonzero(np.append(np.diff(text[order]) != 0, True))]
     out[text[last], 1] = starts[last] - offsets[text[last]]
