@@ -3,8 +3,8 @@
 An instance of bin packing over token counts is fully described by how many pieces there are of
 each length, and a sequence of 2,048 tokens allows only 2,048 lengths.  So the search for
 patterns works on that small histogram, whatever the size of the corpus: first the
-dominance reduction of Martello and Toth fixes sets of pieces that are at least as good as any
-other company for the longest piece, then best fit places the rest.  Spark counts the
+dominance reduction of Martello and Toth goes through all lengths, again and again, and fixes sets of pieces that
+are at least as good as any other company for one of them, then best fit places the rest.  Spark counts the
 lengths and deals the pieces out to the patterns.
 """
 
@@ -38,11 +38,13 @@ def plan_patterns(histogram: dict[int, int], capacity: int = CAPACITY) -> list[P
                 del left[n]
                 lengths.remove(n)
 
-    while lengths:
-        fixed = _dominating(left, lengths, capacity)
-        if fixed is None:
-            break
-        take(fixed)
+    fixed = True
+    while fixed:
+        fixed = False
+        for n in reversed(lengths.copy()):
+            while n in left and (chosen := _dominating(left, lengths, n, capacity)):
+                take(chosen)
+                fixed = True
     # best fit, longest first: fill the gap with the longest piece that fits, again and again
     while lengths:
         chosen, gap, spare = [lengths[-1]], capacity - lengths[-1], dict(left)
@@ -64,20 +66,20 @@ def plan_patterns(histogram: dict[int, int], capacity: int = CAPACITY) -> list[P
     return patterns
 
 
-def _dominating(left: dict[int, int], lengths: list[int], capacity: int) -> list[int] | None:
-    """The longest piece with company that no other company beats, if that can be proved.
+def _dominating(left: dict[int, int], lengths: list[int], piece: int, capacity: int) -> list[int] | None:
+    """``piece`` with company that no other company beats, if that can be proved.
 
     With room for no other piece it stays alone; with a piece that fills the sequence exactly, or when
     no two other pieces fit beside it, the longest that fits is at least as good as any other choice.
     """
-    longest = lengths[-1]
-    gap = capacity - longest
-    spare = lambda n: left[n] - (n == longest)
-    fitting = [n for n in (lengths[:bisect_right(lengths, gap)]) if spare(n)]
-    if not fitting:
-        return [longest]
-    two = fitting[0] * 2 if spare(fitting[0]) > 1 else fitting[0] + fitting[1] if len(fitting) > 1 else gap + 1
-    return [longest, fitting[-1]] if fitting[-1] == gap or two > gap else None
+    gap = capacity - piece
+    spare = lambda n: left[n] - (n == piece)
+    end = bisect_right(lengths, gap)
+    longest = next((n for n in reversed(lengths[max(end - 2, 0):end]) if spare(n)), None)
+    if longest is None:
+        return [piece]
+    shortest = [n for n in lengths[:3] for _ in range(min(spare(n), 2))][:2]
+    return [piece, longest] if longest == gap or len(shortest) < 2 or sum(shortest) > gap else None
 
 
 def _exact_pair(spare: dict[int, int], lengths: list[int], gap: int) -> list[int] | None:

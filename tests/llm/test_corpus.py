@@ -8,6 +8,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -22,7 +23,7 @@ from postlytics.llm.sharding import assign_shards
 from postlytics.llm.similar import _band, _candidates, _rarest, _shingles, link_similar
 from postlytics.llm.stages import one_of_each
 from postlytics.llm.tokens import decode_ids, default_tokenizer, encode_text
-from postlytics.llm.toxicity import learn_toxicity, score_toxicity
+from postlytics.llm.toxicity import SentenceModel, learn_toxicity, score_toxicity
 from postlytics.llm.warc import http_payload, read_archive, write_archive
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -167,6 +168,11 @@ def test_packing_fills_sequences_without_gaps(docs):
     assert {r["doc_id"] for r in rows} == set(range(len(TEXTS)))
 
 
+def test_dominance_reaches_lengths_below_one_that_has_no_proven_partner():
+    # nothing is proved for 1500, which has room for two of several pieces; 1200 and 848 fill a sequence
+    assert ((1200, 848), 3) in plan_patterns({1500: 1, 1200: 3, 848: 3, 300: 1, 200: 2, 100: 1})
+
+
 def test_shards_are_even_and_keep_linked_rows_together(spark):
     # 40 pairs, one hub that is larger than a shard, rows without a hub, and repeated rows
     rows = [(i, i // 2) for i in range(80)] + [(i, 1000) for i in range(100, 180)] + [(i, None) for i in range(200, 300)] + [(200, None)] * 3
@@ -207,6 +213,9 @@ def test_language_and_toxicity_on_held_out_documents(spark):
     assert languages.where("lang = found").count() > 0.95 * languages.count()
     scored = held.join(labels, "doc_id").select("toxic", (score_toxicity(F.col("text"), learn_toxicity(learnt, labels))["score"] >= 0.5).cast("int").alias("found"))
     assert scored.where("toxic = found").count() > 0.93 * scored.count()
+    model = SentenceModel(np.zeros(0, np.uint64), np.zeros(0), -3.0, 0.1)
+    mixed = spark.createDataFrame([(None,), ("",), ("a word",)], "text string").coalesce(1)
+    assert [r[0] > 0 for r in mixed.select(score_toxicity(F.col("text"), model)["score"]).collect()] == [False, False, True]
     odd = spark.createDataFrame([(None,), ("",), ("123 !",)], "text string")
     assert {r[0] for r in odd.select(detect_language(F.col("text"), (("en", b"the"),))["lang"]).collect()} == {"und"}
 
