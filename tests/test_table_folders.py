@@ -27,3 +27,7 @@ def rows(table, *columns):
 
 def test_hourly_region_sentiment(spark, folder):
     assert rows(streams.hourly_region_sentiment(spark, folder), "location", "n_posts", "avg_sentiment") == [("MA", 1, 1.0), ("USA", 1, -1.0)]
+
+
+def test_live_region_reports(spark, folder):
+    assert rows(streams.live_region_reports(spark, folder), "location", "n_posts", "avg_sentiment") == [("MA", 1, 1.0), ("USA", 1, -1.0)]
