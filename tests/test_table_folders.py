@@ -31,3 +31,8 @@ def test_hourly_region_sentiment(spark, folder):
 
 def test_live_region_reports(spark, folder):
     assert rows(streams.live_region_reports(spark, folder), "location", "n_posts", "avg_sentiment") == [("MA", 1, 1.0), ("USA", 1, -1.0)]
+
+
+def test_live_totals(spark, folder):
+    totals = live_totals(spark, folder).where("report = 'region'")
+    assert rows(totals, "key", "n_posts", "avg_sentiment") == [("MA", 1, 1.0), ("USA", 1, -1.0)]
