@@ -36,3 +36,7 @@ def test_live_region_reports(spark, folder):
 def test_live_totals(spark, folder):
     totals = live_totals(spark, folder).where("report = 'region'")
     assert rows(totals, "key", "n_posts", "avg_sentiment") == [("MA", 1, 1.0), ("USA", 1, -1.0)]
+
+
+def test_publish_messages(spark, folder):
+    assert rows(streams.publish_messages(spark, folder), "source_offset") == [(0,), (1,)]
