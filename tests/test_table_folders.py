@@ -40,3 +40,7 @@ def test_live_totals(spark, folder):
 
 def test_publish_messages(spark, folder):
     assert rows(streams.publish_messages(spark, folder), "source_offset") == [(0,), (1,)]
+
+
+def test_stream_activity_log(spark, folder):
+    assert rows(streams.stream_activity_log(spark, folder), "id") == [("1",), ("2",)]
