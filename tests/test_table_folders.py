@@ -44,3 +44,7 @@ def test_publish_messages(spark, folder):
 
 def test_stream_activity_log(spark, folder):
     assert rows(streams.stream_activity_log(spark, folder), "id") == [("1",), ("2",)]
+
+
+def test_stream_archive(spark, folder):
+    assert rows(streams.stream_archive(spark, folder), "post_id", "origin") == [(1, "new"), (2, "new"), (4, "stored")]
