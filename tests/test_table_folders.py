@@ -48,3 +48,7 @@ def test_stream_activity_log(spark, folder):
 
 def test_stream_archive(spark, folder):
     assert rows(streams.stream_archive(spark, folder), "post_id", "origin") == [(1, "new"), (2, "new"), (4, "stored")]
+
+
+def test_stream_message_count(spark, folder):
+    assert rows(streams.stream_message_count(spark, folder), "n_messages", "n_posts") == [(2, 2)]
