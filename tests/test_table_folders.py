@@ -52,3 +52,7 @@ def test_stream_archive(spark, folder):
 
 def test_stream_message_count(spark, folder):
     assert rows(streams.stream_message_count(spark, folder), "n_messages", "n_posts") == [(2, 2)]
+
+
+def test_stream_user_counts(spark, folder):
+    assert rows(streams.stream_user_counts(spark, folder), "screen_name", "n_posts") == [("user7", 1), ("user8", 1)]
