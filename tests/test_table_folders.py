@@ -56,3 +56,7 @@ def test_stream_message_count(spark, folder):
 
 def test_stream_user_counts(spark, folder):
     assert rows(streams.stream_user_counts(spark, folder), "screen_name", "n_posts") == [("user7", 1), ("user8", 1)]
+
+
+def test_stream_word_count(spark, folder):
+    assert rows(streams.stream_word_count(spark, folder), "token", "n") == [("bad", 1), ("day", 2), ("good", 1)]
