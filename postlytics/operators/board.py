@@ -25,8 +25,8 @@ def batch_id_of(path) -> F.Column:
     return F.regexp_extract(path, r"batch_id=(-?[0-9]+)", 1).try_cast("bigint")
 
 
-def summary_rows(lines: DataFrame) -> DataFrame:
-    """Typed data rows from (batch_id, line_no, line)."""
+def summary_rows(lines: DataFrame, *keep: str) -> DataFrame:
+    """Typed data rows from (batch_id, line_no, line), with the columns ``keep`` of ``lines``."""
     parsed = lines.withColumn("_f", F.from_csv(F.col("line"), _LINE_SCHEMA, _LINE_OPTIONS))
     location = F.col("_f.f2")
     avg = F.col("_f.f1").try_cast("double")
@@ -34,13 +34,13 @@ def summary_rows(lines: DataFrame) -> DataFrame:
     kept = parsed.filter(location.isNotNull() & (location != "") & (location != "location"))
     return kept.select("batch_id", F.col("line_no").cast("int").alias("line_no"),
                        lenient_bigint(F.col("_f.f0")).alias("n_posts"),
-                       finite.alias("avg_sentiment"), location.alias("location"))
+                       finite.alias("avg_sentiment"), location.alias("location"), *keep)
 
 
-def watch_locations(rows: DataFrame, regions: DataFrame) -> DataFrame:
-    """Rows whose location equals a watched code exactly (column ``term``)."""
+def watch_locations(rows: DataFrame, regions: DataFrame, *keep: str) -> DataFrame:
+    """Rows whose location equals a watched code exactly (column ``term``), with their columns ``keep``."""
     codes = regions.select(F.col("term").alias("location")).distinct()
-    return rows.join(codes, "location", "left_semi").select(*SUMMARY_COLUMNS)
+    return rows.join(codes, "location", "left_semi").select(*SUMMARY_COLUMNS, *keep)
 
 
 def latest_by_location(rows: DataFrame) -> DataFrame:
