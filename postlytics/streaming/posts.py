@@ -196,7 +196,7 @@ def stream_activity_log(spark: SparkSession, data_dir: str, out_dir: str | None
         english = spark.read.parquet(_batch_folder(out, "ledger", batch_id)).where("lang = 'en'")
         write_once(english.select(F.col("line").alias("value")), _batch_folder(out, "log", batch_id), "text")
 
-    changes = post_arrivals(_stream(spark, data_dir, max_files_per_trigger, source), None, fields, fields)
+    changes = post_arrivals(_stream(spark, data_dir, max_files_per_trigger, source), None, fields, fields, replaced=False)
     query = run_foreach_batch(changes, handle, f"{out}/_checkpoint", trigger, output_mode="update")
     return query if query.isActive else read_activity_log(spark, out)
 
