@@ -234,7 +234,7 @@ def stream_archive(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         write_once(rejected(changes), _batch_folder(out, "quarantine", batch_id))
         changes.unpersist()
 
-    changes = post_arrivals(_stream(spark, data_dir, max_files_per_trigger, source), None, ["user_id"], ["user_id"], users=["screen_name", "followers_count"])
+    changes = post_arrivals(_stream(spark, data_dir, max_files_per_trigger, source), None, ["user_id"], ["user_id"], users=["screen_name", "followers_count"], replaced=False)
     query = run_foreach_batch(changes, handle, f"{out}/_checkpoint", trigger, output_mode="update")
     return query if query.isActive else archived_posts(spark, out, stored)
 

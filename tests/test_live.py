@@ -97,6 +97,17 @@ def test_log_and_archive_do_not_depend_on_batches(spark, cut):
         assert rows(streams.new_archive_users(spark, out, stored)) == [(7, "user7", 100), (8, "user8", 1)]
 
 
+def test_known_posts_are_not_logged_or_archived_again(spark, tmp_path):
+    made = [("posts", 0, 1, T0, None, post("1", "made up"))]  # delivered once more in a later batch
+    for i in range(2):
+        spark.createDataFrame(made, MESSAGE_DDL).write.parquet(f"{tmp_path}/messages-{i}.parquet")
+        spark.createDataFrame([(4, "4", 9)], "post_id bigint, id_str string, user_id bigint").write.mode("overwrite").parquet(f"{tmp_path}/archive_posts.parquet")
+        streams.stream_activity_log(spark, str(tmp_path), f"{tmp_path}/log")
+        streams.stream_archive(spark, str(tmp_path), f"{tmp_path}/archive")
+    assert spark.read.text(f"{tmp_path}/log/log").count() == 1
+    assert spark.read.parquet(f"{tmp_path}/archive/posts").count() == spark.read.parquet(f"{tmp_path}/archive/users").count() == 1
+
+
 def test_running_totals_merge_levels_and_keep_null_keys(spark, tmp_path):
     totals = RunningTotals(spark, str(tmp_path / "totals"), ["key"], ["n"], fanout=2)
     assert totals.read() is None
