@@ -5,7 +5,8 @@ A passage is any string of a fixed length, 50 bytes by default.  Comparing all o
 1. Neighbouring passages that share the same smallest 16-byte seed form a piece.  Equal passages
    have equal seeds, so all copies of a passage meet under one seed.
 2. A piece whose whole string an earlier document holds is a copy throughout; most copies end here.
-3. Pieces that share their seed with other strings may match in part.  Shards of whole seeds are indexed by a
+3. Pieces that share their seed with other strings may match in part, if the 16 bytes before or after the seed are
+   the same too: a common passage reaches that far on one side at least.  Shards of whole seeds are indexed by a
    run-compressed Burrows-Wheeler transform, with the smallest document sampled at the end of each run.
    Every piece is streamed backwards through the index, which tells for each of its passages the first document that has it.
 """
@@ -34,36 +35,62 @@ SHARD_BYTES = 1_000_000
 SEED_PIECES = 10_000
 
 _SALT = np.uint64(0x9E3779B97F4A7C15)
+#: Seeds are compared by the first 40 bits of their hashes; the other 24 tell where they stand.
+_STANDS = (1 << 24) - 1
+
+
+def _smallest(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Where the smallest of every ``width`` neighbouring hashes stands, the first of equal ones."""
+    found = []
+    for at in range(0, len(hashes) - width + 1, _STANDS + 2 - width):
+        least = hashes[at:at + _STANDS + 1] & ~np.uint64(_STANDS)
+        least |= np.arange(len(least), dtype=np.uint64)
+        step = 1
+        while step < width:
+            more = min(step, width - step)
+            least = np.minimum(least[:-more], least[more:])
+            step += more
+        found.append((least & np.uint64(_STANDS)).astype(np.int64) + at)
+    return np.concatenate(found)
+
+
+def _surroundings(hashes: np.ndarray, first: np.ndarray, last: np.ndarray, size: int) -> np.ndarray:
+    """16 bits each for the bytes before and after the seed of a piece, given where its first and last passage have it.
+
+    0 fits everything: pieces that hold their seed several times, and passages too short to reach as far as that.
+    """
+    if size < 3 * SEED_BYTES - 1:
+        return np.zeros(len(first), np.int32)
+    before, after = (hashes[np.clip(first + x, 0, len(hashes) - 1)] & np.uint64(0xFFFF) for x in (-SEED_BYTES, SEED_BYTES))
+    return np.where(first == last, before << np.uint64(16) | after, np.uint64(0)).astype(np.uint32).view(np.int32)
 
 
 def cut_pieces(data: np.ndarray, offsets: np.ndarray, order: int = 0, size: int = PASSAGE_BYTES) -> tuple[np.ndarray, ...]:
-    """Seed, start and number of passages of each piece of the texts; another ``order`` prefers other seeds.
+    """Seed, start, number of passages and surroundings of the seed of each piece; another ``order`` prefers other seeds.
 
     A piece never holds more passages than a passage has seeds.
     """
     width = size - SEED_BYTES + 1
     fits = np.diff(offsets) >= size
     if not fits.any():
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
     at = np.arange(len(data) - SEED_BYTES + 1)
-    least = span_hashes(data, at, at + SEED_BYTES)
+    hashes = span_hashes(data, at, at + SEED_BYTES)
     if order:
-        least = mix(least + np.uint64(order) * _SALT)
-    step = 1
-    while step < width:
-        more = min(step, width - step)
-        least = np.minimum(least[:-more], least[more:])
-        step += more
+        hashes = mix(hashes + np.uint64(order) * _SALT)
+    least = _smallest(hashes, width)
     change = np.zeros(len(least) + 1, np.int64)
     np.add.at(change, offsets[:-1][fits], 1)
     np.add.at(change, offsets[1:][fits] - size + 1, -1)
     inside = np.cumsum(change[:-1]) > 0
     other = np.append(True, least[1:] != least[:-1])
+    moved = np.flatnonzero(other)[1:]
+    other[moved] = hashes[least[moved]] != hashes[least[moved - 1]]
     other[offsets[:-1][fits]] = True
     start = np.flatnonzero(inside & other)
     stop = np.flatnonzero(inside & np.append(other[1:] | ~inside[1:], True))
-    seed, start, count = _split(least[start], start, stop - start + 1, width)
-    return seed, start, count
+    seed, start, count = _split(hashes[least[start]], start, stop - start + 1, width)
+    return seed, start, count, _surroundings(hashes, least[start], least[start + count - 1], size)
 
 
 def _split(key: np.ndarray, start: np.ndarray, n: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -86,6 +113,7 @@ def _changes(*columns: np.ndarray) -> np.ndarray:
 
 #: Pieces cross the network by the million, so their columns are kept short: hashes of 48 bits, and one number for start and length.
 _PIECE = "seed long, string long, doc long, place long"
+_FOUND = f"{_PIECE}, near int"
 _SHORT = np.uint64(16)
 _MOST = 63
 
@@ -95,9 +123,9 @@ def _place(start: np.ndarray, n: np.ndarray) -> np.ndarray:
     return start * 64 + n
 
 
-def _rows(seed: np.ndarray, string: np.ndarray, doc: np.ndarray, place: np.ndarray, known: bool = False) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(seed), pa.nulls(len(seed), pa.int64()) if known else pa.array(string), pa.array(doc), pa.array(place)],
-                                      names=["seed", "string", "doc", "place"])
+def _rows(seed: np.ndarray, string: np.ndarray, doc: np.ndarray, place: np.ndarray, *near: np.ndarray, known: bool = False) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(seed), pa.nulls(len(seed), pa.int64()) if known else pa.array(string), *map(pa.array, (doc, place, *near))],
+                                      names=["seed", "string", "doc", "place", "near"][:4 + len(near)])
 
 
 def _find_pieces(size: int):
@@ -117,7 +145,7 @@ def _find_pieces(size: int):
             start, n = place >> 6, place & _MOST
             first = np.flatnonzero(_changes(doc, start - np.append(0, np.cumsum(n)[:-1])))  # neighbours become one
             doc, start, n = _split(doc[first], start[first], np.add.reduceat(n, first), _MOST)
-            yield _rows(_short(mix(doc.astype(np.uint64))), doc, doc, _place(start, n), known=True)
+            yield _rows(_short(mix(doc.astype(np.uint64))), doc, doc, _place(start, n), np.zeros(len(doc), np.int32), known=True)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, total = [], 0
@@ -126,10 +154,10 @@ def _find_pieces(size: int):
             data, offsets = text_buffer(batch.column(1))
             for a, b in chunks(np.diff(offsets), CHUNK_BYTES):
                 part, own = data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]
-                seed, start, n = cut_pieces(part, own, 0, size)
+                seed, start, n, near = cut_pieces(part, own, 0, size)
                 text = np.searchsorted(own, start, side="right") - 1
                 string = span_hashes(part, start, start + n + size - 1)
-                held.append((_short(seed), _short(string), docs[a + text], _place(start - own[text] + shifts[a + text], n)))
+                held.append((_short(seed), _short(string), docs[a + text], _place(start - own[text] + shifts[a + text], n), near))
                 total += len(seed)
                 if total > HELD_PIECES:
                     yield from settle(held)
@@ -140,6 +168,17 @@ def _find_pieces(size: int):
     return find
 
 
+def _alike(seeds: np.ndarray, near: np.ndarray) -> np.ndarray:
+    """Which strings have the bytes before or after their seed in common with another string under the same seed."""
+    found = np.isin(seeds, seeds[near == 0])
+    for side in (near >> 16 & 0xFFFF, near & 0xFFFF):
+        key = seeds << 16 | side
+        order = np.argsort(key)
+        same = np.diff(key[order]) == 0
+        found[order] |= np.append(same, False) | np.append(False, same)
+    return found
+
+
 def _sort_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Known copies (no ``string``), and pieces that may match others in part.
 
@@ -151,7 +190,7 @@ def _sort_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         known = batch.column(1).is_null().to_numpy(zero_copy_only=False)
         if known.any():
-            yield batch.filter(pa.array(known))
+            yield batch.filter(pa.array(known)).select(range(4))
             batch = batch.filter(pa.array(~known))
         if not batch.num_rows:
             continue
@@ -165,13 +204,17 @@ def _sort_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seeds = rows[0][first]
         same = seeds[1:] == seeds[:-1]
         several = np.append(crowded, same) | np.append(same, False)
-        again = ~new & ~copy  # the same string once more in the same document
+        # only seeds whose strings are all here can be judged
+        part = (seeds == seeds[-1]) | (crowded & (seeds == seeds[0]))
+        judged = np.flatnonzero(several & ~part)
+        several[judged] = _alike(seeds[judged], rows[4][first[judged]])
+        again = ~new & ~copy & (several | part)[np.cumsum(new) - 1]  # the same string once more in the same document
         again[first[:-1]] = several[:-1]
-        yield _rows(*[x[again] for x in rows])
-        yield _rows(*[x[copy] for x in rows], known=True)
+        yield _rows(*[x[again] for x in rows[:4]])
+        yield _rows(*[x[copy] for x in rows[:4]], known=True)
         wait, crowded = [x[first[-1:]] for x in rows], bool(same[-1]) if len(same) else crowded
     if wait and crowded:
-        yield _rows(*wait)
+        yield _rows(*wait[:4])
 
 
 def _ranked(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -289,7 +332,7 @@ def _deal_anew(order: int, size: int):
         for batch in batches:
             old, docs, places = (batch[c].to_numpy() for c in ("seed", "doc", "place"))
             data, offsets = text_buffer(batch["bytes"])
-            seed, start, n = cut_pieces(data, offsets, order, size)
+            seed, start, n, _ = cut_pieces(data, offsets, order, size)
             piece, ends = np.searchsorted(offsets, start, side="right") - 1, start + n + size - 1
             seed = mix(seed + mix(old[piece].astype(np.uint64)))
             place = _place(start - offsets[piece] + (places[piece] >> 6), n)
@@ -380,7 +423,7 @@ def drop_repeated_passages(documents: DataFrame, size: int = PASSAGE_BYTES, text
     spark, last = documents.sparkSession, F.lit((1 << 63) - 1)
     rows = documents.select(F.col(key).alias("_key"), F.coalesce(F.col(key), last).alias("doc"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("_data"))
     rows = _shifts(rows)
-    pieces = rows.select("doc", "_data", "_shift").mapInArrow(_find_pieces(size), _PIECE)
+    pieces = rows.select("doc", "_data", "_shift").mapInArrow(_find_pieces(size), _FOUND)
     stored = lambda table, path: (table.write.parquet(path), spark.read.parquet(path))[1]
     sorted_out = stored(pieces.repartition("seed").sortWithinPartitions("seed", "string", "doc").mapInArrow(_sort_out, _PIECE)
                         .withColumn("seed", F.when(F.col("string").isNotNull(), F.col("seed"))), scratch_path(spark, "passages"))

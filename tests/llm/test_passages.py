@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from postlytics.llm import passages
 from postlytics.llm.passages import RunIndex, drop_repeated_passages
@@ -54,6 +55,21 @@ def test_crowded_seeds_are_dealt_anew(spark, monkeypatch):
     assert sorted((*r[:4], bytes(r[4])) for r in found) == sorted(plain_removal([(i, (t or "").encode()) for i, t in enumerate(texts)]))
 
 
+def uncertain_pieces(*texts):
+    """Pieces that only the index can settle, each text coming from a task of its own."""
+    find = passages._find_pieces(50)
+    made = [pa.RecordBatch.from_arrays([pa.array([i]), pa.array([t]), pa.array([0])], names=["doc", "text", "shift"]) for i, t in enumerate(texts)]
+    rows = pa.Table.from_batches([x for batch in made for x in find(iter([batch]))]).sort_by([("seed", "ascending"), ("string", "ascending"), ("doc", "ascending")])
+    return sum(x.num_rows - x["string"].null_count for x in passages._sort_out(iter(rows.combine_chunks().to_batches())))
+
+
+def test_short_common_phrases_do_not_reach_the_index():
+    pick = random.Random(5)
+    noise = lambda: "".join(pick.choices("abcdefgh", k=100))
+    phrase = noise()[:20]
+    assert uncertain_pieces(*(noise() + phrase + noise() for _ in range(50))) == 0
+
+
 def test_index_names_the_first_document_of_every_context():
     strings, docs = [b"banana", b"bandana", b"an", b"banana"], np.array([7, 3, 5, 9])
     index = RunIndex(np.frombuffer(b"".join(strings), np.uint8), np.array([len(s) for s in strings]), docs, 3)
