@@ -37,6 +37,8 @@ SHINGLE_WORDS = 5
 COUNTED = 0.3
 #: Shingles are counted by the first bits of their hashes, to tell common ones; every task gets these 65,536 counts.
 CELL_BITS = 16
+#: Bits of the table that tells which texts may be wanted; every task gets these 4 MB.
+WANTED_BITS = 1 << 25
 #: Nodes of a group that one task compares, and bytes of their bitmaps; larger groups are split into blocks.
 BLOCK, BLOCK_BYTES = 4_096, 1 << 24
 #: Siblings under one inner node of a signature tree.
@@ -112,6 +114,26 @@ def _shingles(rows: DataFrame, share: float) -> DataFrame:
     return rows.select("_key", "_text").mapInArrow(find, kind)
 
 
+def _roughly(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rows`` whose ``_key`` is in ``wanted``, and a few others.
+
+    A table of bits is small enough for every task, so the other texts need not cross the network to be ruled out.
+    """
+    bit = F.pmod(F.xxhash64("_key"), F.lit(WANTED_BITS))
+    part, place = F.bitmap_bucket_number(bit), F.bitmap_bit_position(bit)
+    bits = np.zeros((WANTED_BITS // 32_768 + 1, 4_096), np.uint8)  # parts are numbered from 1
+    for at, found in wanted.select(part.alias("part"), place.alias("place")).groupBy("part").agg(F.bitmap_construct_agg("place")).collect():
+        bits[at] = np.frombuffer(found, np.uint8)
+    shared = rows.sparkSession.sparkContext.broadcast(bits)
+
+    def marked(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for parts, places in batches:
+            at = places.to_numpy()
+            yield pa.array(shared.value[parts.to_numpy(), at >> 3] >> (at & 7) & 1 == 1)
+
+    return rows.where(F.arrow_udf(marked, "boolean")(part, place))
+
+
 def _bitmaps(hashes: np.ndarray, n: np.ndarray) -> list[bytes]:
     """A bitmap of each set, of 2,048 bits times two to the power of its band.
 
@@ -298,7 +320,7 @@ def link_similar(documents: DataFrame, text: str = "text", key: str = "doc_id")
              .groupBy("id").agg(F.count("*").alias("alone")))
     able = (nodes.where("n > 0").groupBy("id").agg(F.min("n").alias("n"), F.min("_key").alias("_key"))
             .join(alone, "id", "left").where(F.coalesce("alone", F.lit(0)) <= F.col("n") - _needed(F.col("n"))).select("_key").distinct().checkpoint())
-    sets = (_shingles(rows.join(able, "_key", "left_semi"), 1).drop("_key")
+    sets = (_shingles(_roughly(rows, able).join(able, "_key", "left_semi"), 1).drop("_key")
             .where("n > 0").withColumn("band", _band(F.col("n"))).dropDuplicates(["id"]).checkpoint())
 
     prefixes = _rarest(sets).checkpoint()

@@ -20,7 +20,7 @@ from postlytics.llm.packing import pack, plan_patterns
 from postlytics.llm.quality import accepted, certify_cutoffs, lower_tail, text_counts
 from postlytics.llm.queries import cut_pieces
 from postlytics.llm.sharding import assign_shards
-from postlytics.llm.similar import _band, _candidates, _rarest, _shingles, link_similar
+from postlytics.llm.similar import _band, _candidates, _rarest, _roughly, _shingles, link_similar
 from postlytics.llm.stages import one_of_each
 from postlytics.llm.tokens import decode_ids, default_tokenizer, encode_text
 from postlytics.llm.toxicity import SentenceModel, learn_toxicity, score_toxicity
@@ -232,3 +232,11 @@ def test_a_language_of_short_texts_only_is_learnt(spark):
     assert [name for name, _ in learnt] == ["long", "short"]
     found = spark.createDataFrame([("zu za zo 3 ze zi zu za zo 5 ze zi zu za zo 6 ze zi",), (" ".join(WORDS[5:50]),)], "text string").select(detect_language(F.col("text"), learnt)["lang"])
     assert [r[0] for r in found.collect()] == ["short", "long"]
+
+
+def test_texts_without_near_copies_are_ruled_out_before_they_are_moved(spark):
+    rows = spark.range(2_000).selectExpr("id AS _key", "'text' AS _text").union(spark.sql("SELECT NULL, 'text'"))
+    wanted = rows.where("_key % 40 = 0").select("_key")
+    left = [r["_key"] for r in _roughly(rows, wanted).collect()]
+    assert set(range(0, 2_000, 40)) <= set(left) and len(left) < 60
+    assert _roughly(rows, wanted.limit(0)).count() == 0
