@@ -8,7 +8,8 @@ Two documents link when their sets of 5-word shingles have a Jaccard similarity
    this over a fixed part of all shingles rules out most documents before any comparison.
 3. Linked nodes share one of their first shingles, taken from the rarest to the most common (prefix filtering), so
    each of these is a bucket where nodes meet.  Buckets with the same smallest node form one group, in which a node
-   stands once, so a pair that shares many shingles is not looked at many times.
+   stands once, so a pair that shares many shingles is not looked at many times.  Groups are formed once and are far fewer
+   rows than the buckets.
 4. In a group, nodes are the leaves of a signature tree.  Inner nodes hold the OR of the bitmaps
    below and the range of sizes; two subtrees are compared further only if their bitmaps
    leave room for enough overlap.
@@ -254,10 +255,11 @@ def _pairs(rows: pa.Table, at: np.ndarray, every: bool) -> pa.RecordBatch:
 
 
 def _rarest(sets: DataFrame) -> DataFrame:
-    """``id``, ``band`` and ``bucket`` for the first shingles of each set, one of which it shares with any set it links to.
+    """Groups (``leader``, ``band``) and the ``id`` of each set in them; sets that link meet in one at least.
 
-    Any fixed order of all shingles would do.  With the most common last, a passage that many texts
-    share seldom becomes a bucket.
+    Each of a set's first shingles is a bucket, and it shares one of them with any set it links to.  Any fixed order of all
+    shingles would do.  With the most common last, a passage that many texts share seldom becomes a bucket.
+    Buckets with the same smallest set, the leader, are one group; those with a single set are none.
     """
     cell = F.shiftrightunsigned("hash", 64 - CELL_BITS).alias("cell")
     crowds = np.zeros(1 << CELL_BITS, np.int64)
@@ -274,17 +276,19 @@ def _rarest(sets: DataFrame) -> DataFrame:
 
     size = F.col("n") - _needed(F.col("n")) + 1
     near = F.when((F.col("band") > 0) & (_band(_needed(F.col("n"))) < F.col("band")), F.array(F.col("band"), F.col("band") - 1)).otherwise(F.array("band"))
-    return (sets.select("id", near.alias("bands"), F.arrow_udf(first, "array<bigint>")("hashes", size).alias("buckets"))
-            .select("id", "bands", F.explode("buckets").alias("bucket")).select("id", "bucket", F.explode("bands").alias("band")))
+    rows = (sets.select("id", near.alias("bands"), F.arrow_udf(first, "array<bigint>")("hashes", size).alias("buckets"))
+            .select("id", "bands", F.explode("buckets").alias("bucket")).select("id", "bucket", F.explode("bands").alias("band")).checkpoint())
+    leaders = (rows.groupBy("bucket", "band").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
+               .where("leader <> last").select("bucket", "band", "leader"))
+    return rows.join(leaders, ["bucket", "band"]).select("leader", "band", "id").distinct()
 
 
-def _candidates(prefixes: DataFrame, sets: DataFrame, roots: DataFrame, every: bool) -> DataFrame:
+def _candidates(groups: DataFrame, sets: DataFrame, roots: DataFrame, every: bool) -> DataFrame:
     """Distinct pairs (``a``, ``b``) that the groups propose between nodes of different components."""
-    rows = prefixes.join(roots, prefixes["id"] == roots["node"], "left").select("bucket", "band", "id", F.coalesce("root", "id").alias("root"))
-    leaders = (rows.groupBy("bucket", "band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min("id").alias("leader"))
-               .where("low <> high").select("bucket", "band", "leader"))
-    rows = rows.join(leaders, ["bucket", "band"]).select("leader", "band", "id", "root").distinct()
-    rows = rows.join(rows.groupBy("leader", "band").agg(F.count("*").alias("size")), ["leader", "band"])
+    rows = groups.join(roots, groups["id"] == roots["node"], "left").select("leader", "band", "id", F.coalesce("root", "id").alias("root"))
+    apart = (rows.groupBy("leader", "band").agg(F.count("*").alias("size"), F.min("root").alias("low"), F.max("root").alias("high"))
+             .where("low <> high").select("leader", "band", "size"))
+    rows = rows.join(apart, ["leader", "band"])
     blocks = F.ceil(F.col("size") / F.least(F.lit(BLOCK), F.lit(BLOCK_BYTES) / (256 * F.pow(F.lit(2), F.col("band"))))).cast("int")
     own = F.pmod(F.hash("id"), blocks)
     # blocks meet in pairs: block i takes part in the comparisons i * blocks + j and j * blocks + i
@@ -296,15 +300,10 @@ def _candidates(prefixes: DataFrame, sets: DataFrame, roots: DataFrame, every: b
 
 def _check(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose sets are similar enough."""
-
-    def shared(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for left, right in batches:
-            yield pa.array([len(np.intersect1d(a.values.to_numpy(), b.values.to_numpy(), assume_unique=True)) for a, b in zip(left, right)], pa.int64())
-
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("hashes").alias("_left")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("hashes").alias("_right")), "b")
-            .withColumn("_both", F.arrow_udf(shared, "bigint")("_left", "_right")))
-    return both.where(100 * F.col("_both") >= 80 * (F.size("_left") + F.size("_right") - F.col("_both"))).select("a", "b")
+            .select("a", "b", (F.size("_left") + F.size("_right")).alias("_all"), F.size(F.array_intersect("_left", "_right")).alias("_both")))
+    return both.where(100 * F.col("_both") >= 80 * (F.col("_all") - F.col("_both"))).select("a", "b")
 
 
 def link_similar(documents: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -323,15 +322,13 @@ def link_similar(documents: DataFrame, text: str = "text", key: str = "doc_id")
     sets = (_shingles(_roughly(rows, able).join(able, "_key", "left_semi"), 1).drop("_key")
             .where("n > 0").withColumn("band", _band(F.col("n"))).dropDuplicates(["id"]).checkpoint())
 
-    prefixes = _rarest(sets).checkpoint()
-    spark = documents.sparkSession
-    links = spark.createDataFrame([], "a bigint, b bigint")
-    roots = spark.createDataFrame([], "node bigint, root bigint")
+    groups = _rarest(sets).checkpoint()
+    roots = documents.sparkSession.createDataFrame([], "node bigint, root bigint")
     for every in (False, False, True):
-        found = _check(_candidates(prefixes, sets, roots, every), sets)
-        links = links.unionByName(found).checkpoint()
-        roots = components(links)
+        found = _check(_candidates(groups, sets, roots, every), sets)
+        roots = components(found.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
     member = nodes.join(roots, F.col("id") == F.col("node"), "left").select("_key", "n", F.coalesce("root", "id").alias("_set"))
     least = member.where("n > 0").groupBy(F.col("_set").alias("_own")).agg(F.min("_key").alias("_least"), F.count("*").alias("_size")).where("_size > 1")
+    least = least.checkpoint()  # a join with a stored table can deal a large component out to many tasks
     return member.join(least, F.col("_set") == F.col("_own"), "left").select(
         F.col("_key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("_least", "_key").alias("component_id"))

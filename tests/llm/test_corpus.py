@@ -144,6 +144,16 @@ def test_pairs_to_check_grow_in_proportion_to_a_group_of_near_copies(spark):
         assert many / 2 < _candidates(_rarest(sets), sets, none, every=False).count() < 4 * many
 
 
+def test_a_set_stands_once_in_a_group_and_alone_in_none(spark):
+    # made-up texts: 40 near copies, and 40 that share nothing
+    rows = [(i, " ".join([*WORDS[:120], f"a{i}"])) for i in range(40)] + [(i, " ".join(f"{w}x{i}" for w in WORDS[:120])) for i in range(40, 80)]
+    sets = _shingles(spark.createDataFrame(rows, "_key long, _text string"), 1).withColumn("band", _band(F.col("n"))).checkpoint()
+    near = {r["id"] for r in sets.where("_key < 40").collect()}
+    groups = [(r["leader"], r["band"], r["id"]) for r in _rarest(sets).collect()]
+    assert {x[2] for x in groups} == near
+    assert len(groups) == len(set(groups)) and all((leader, band, leader) in groups for leader, band, _ in groups)
+
+
 def test_documents_without_an_id_outlast_the_search_for_near_copies(spark, tmp_path):
     rows = [(1, BASE), (2, BASE), (None, "one two"), (None, " ".join(WORDS[200:]))]
     left = one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path)).collect()
