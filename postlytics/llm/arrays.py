@@ -7,7 +7,10 @@ one Python object at a time.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+import os
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +25,24 @@ _BYTES = None
 _powers = {_BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
 
 
+def frugal(work: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``work`` on the batches of a task; at the end, memory that is free goes back to the system.
+
+    Spark keeps Python workers for later tasks.  Otherwise each of them holds on to what its largest batch took,
+    while the tasks of the next job need that memory.
+    """
+
+    @wraps(work)
+    def run(batches: Iterator) -> Iterator:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if os.name == "posix" else None  # only glibc has it
+        if trim:
+            trim(0)
+
+    return run
+
+
 def chunks(sizes: np.ndarray, limit: int = CHUNK_CHARS) -> Iterator[tuple[int, int]]:
     """Ranges of neighbouring texts that hold about ``limit`` characters together, one text at least."""
     total = np.concatenate([[0], np.cumsum(sizes)])

@@ -17,6 +17,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postlytics.llm.arrays import frugal
+
 #: Documents per language from which a dictionary is cut, and the most characters taken from each.
 SAMPLE_DOCS = 300
 SAMPLE_CHARS = 400
@@ -88,6 +90,7 @@ def detect_language(text: Column, dictionaries: Dictionaries, min_margin: float
     """
 
     @F.arrow_udf("struct<lang: string, score: double>")
+    @frugal
     def smallest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in batches:
             found = [(UNKNOWN, 0.0) if not t.is_valid or not dictionaries else classify(t.as_py(), dictionaries) for t in column]

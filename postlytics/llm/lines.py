@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlytics.llm.arrays import frugal
 from postlytics.llm.quality import CAPITALS, WHITE_SPACE
 from postlytics.session import scratch_path
 
@@ -63,6 +64,7 @@ def _keys(text: Column) -> Column:
     return F.transform(F.array_distinct(F.filter(small, lambda x: F.length(x) >= MIN_CHARS)), lambda x: F.unhex(F.md5(x)))
 
 
+@frugal
 def _without_lines(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     for texts, drops in batches:
         found: list[tuple[str | None, int]] = []

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postlytics.llm.arrays import chunks, mix, ranges, span_hashes, text_buffer
+from postlytics.llm.arrays import chunks, frugal, mix, ranges, span_hashes, text_buffer
 from postlytics.llm.components import components
 
 SHINGLE_WORDS = 5
@@ -95,6 +95,7 @@ def _shingles(rows: DataFrame, share: float) -> DataFrame:
     """
     limit = np.uint64(min(int(share * 2.0 ** 64), (1 << 64) - 1))
 
+    @frugal
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_buffer(batch.column(1))
@@ -127,6 +128,7 @@ def _roughly(rows: DataFrame, wanted: DataFrame) -> DataFrame:
         bits[at] = np.frombuffer(found, np.uint8)
     shared = rows.sparkSession.sparkContext.broadcast(bits)
 
+    @frugal
     def marked(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for parts, places in batches:
             at = places.to_numpy()
@@ -225,6 +227,7 @@ _GROUP = ["leader", "band", "block"]
 def _walk(every: bool):
     """Propose pairs group by group; a task's rows come sorted, so that each group's rows stand together."""
 
+    @frugal
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: pa.Table | None = None
         for batch in batches:
@@ -266,6 +269,7 @@ def _rarest(sets: DataFrame) -> DataFrame:
     for at, rows in sets.select(F.explode("hashes").alias("hash")).groupBy(cell).count().collect():
         crowds[at] = rows
 
+    @frugal
     def first(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for hashes, many in batches:
             found = []

@@ -21,7 +21,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from postlytics.llm.arrays import chunks, ranges, span_hashes, text_buffer
+from postlytics.llm.arrays import chunks, frugal, ranges, span_hashes, text_buffer
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Distinct words that a task keeps; beyond it the table starts anew, which changes no result.
@@ -209,6 +209,7 @@ def encode_text(text: Column | str, tokenizer: str | None = None) -> Column:
     path = tokenizer or default_tokenizer()
 
     @F.arrow_udf("binary")
+    @frugal
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = word_table(path)
         for texts in batches:
@@ -217,9 +218,7 @@ def encode_text(text: Column | str, tokenizer: str | None = None) -> Column:
                 offsets = np.concatenate([[0], np.cumsum(counts) * 4]).astype(np.int32)
                 done.append(pa.BinaryArray.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(ids.astype("<u4"))]))
             yield pa.concat_arrays(done) if done else pa.array([], pa.binary())
-        done = texts = None
         table.forget()
-        pa.default_memory_pool().release_unused()
 
     return encode(text)
 
@@ -229,6 +228,7 @@ def decode_ids(ids: Column | str, tokenizer: str | None = None) -> Column:
     path = tokenizer or default_tokenizer()
 
     @F.arrow_udf("string")
+    @frugal
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in batches:
             data, offsets = text_buffer(column)
